@@ -71,6 +71,9 @@ def map_matrix(
     1-D arrays scalar columns of the declared output type.  Columns in ``keep``
     pass through unchanged.
     """
+    from tabularis.session import ship_package
+
+    ship_package(df.sparkSession)
     keep = list(keep)
     out_schema = T.StructType([df.schema[k] for k in keep] + list(outputs))
     array_input = isinstance(inputs, str)
