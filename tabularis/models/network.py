@@ -281,7 +281,7 @@ _PARTIAL = T.StructType(
         T.StructField("sq", T.DoubleType()),
         T.StructField("ab", T.DoubleType()),
         T.StructField("hit", T.DoubleType()),
-        T.StructField("vec", T.ArrayType(T.DoubleType())),
+        T.StructField("vec", T.BinaryType()),
     ]
 )
 
@@ -291,15 +291,23 @@ def _features_of(batch: pa.RecordBatch, features: str) -> np.ndarray:
 
 
 def _partial_batch(first, rows, loss, sq, ab, hit, vec) -> pa.RecordBatch:
-    from tabularis.functions.batches import list_array
-
+    """One partial result; the vector travels as raw float64 bytes."""
     return pa.RecordBatch.from_arrays(
         [pa.array([first], pa.int64()), pa.array([rows], pa.int64()), pa.array([loss]), pa.array([sq]),
-         pa.array([ab]), pa.array([hit]), list_array(np.asarray(vec, dtype=np.float64)[None, :])],
+         pa.array([ab]), pa.array([hit]), pa.array([np.asarray(vec, dtype=np.float64).tobytes()], pa.binary())],
         names=[f.name for f in _PARTIAL.fields],
     )
 
 
+def collect_partials(part: DataFrame) -> list[dict]:
+    """Partial results as dicts ordered by ``first``, vectors decoded to NumPy."""
+    table = part.toArrow()
+    cols = {n: table.column(n).to_pylist() for n in table.column_names if n != "vec"}
+    vecs = table.column("vec").to_pylist()
+    rows = [{**{n: cols[n][i] for n in cols}, "vec": np.frombuffer(vecs[i], dtype=np.float64)} for i in range(table.num_rows)]
+    return sorted(rows, key=lambda r: r["first"])
+
+
 def _evaluate(net: DenseNetwork, theta, x, y):
     """Summed loss, squared error, absolute error and correct count of a block of rows."""
     loss, _, n = net.loss_grad(theta, x, y) if len(y) else (0.0, None, 0)
@@ -515,11 +523,11 @@ def _reduce(part: DataFrame, size: int, with_stats: bool = False):
     """Sum partial results in a fixed order (by first position)."""
     n_parts = part.rdd.getNumPartitions()
     if n_parts * max(size, 1) <= DIRECT_REDUCE:
-        rows = sorted(part.collect(), key=lambda r: r["first"])
+        rows = collect_partials(part)
         vec = np.zeros(size)
         for r in rows:
             if size:
-                vec += np.asarray(r["vec"], dtype=np.float64)
+                vec += r["vec"]
         meta = rows
     else:
         vec, meta = _chunked_sum(part, size)
@@ -545,15 +553,17 @@ def _chunked_sum(part: DataFrame, size: int):
 
     @pandas_udf(T.ArrayType(T.DoubleType()))
     def vsum(v: pd.Series) -> list:
-        return np.sum(np.stack([np.asarray(a) for a in v]), axis=0)
+        return np.sum(np.stack([np.frombuffer(a, dtype=np.float64) for a in v]), axis=0)
 
     n_chunks = -(-size // CHUNK)
+    width = CHUNK * 8
     cached = part.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         meta = sorted(cached.select("first", "rows", "loss", "sq", "ab", "hit").collect(), key=lambda r: r["first"])
+        meta = [r.asDict() for r in meta]
         pieces = cached.select(
             "first", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(n_chunks - 1)),
-                                              lambda c: F.slice("vec", c * F.lit(CHUNK) + F.lit(1), F.lit(CHUNK)))).alias("chunk", "part")
+                                              lambda c: F.substring("vec", c * F.lit(width) + F.lit(1), width))).alias("chunk", "part")
         )
         summed = pieces.groupBy("chunk").agg(vsum("part").alias("s")).collect()
     finally:
