@@ -169,7 +169,9 @@ class BoostedTrees:
     def fit_tree(self, rows: DataFrame) -> Tree:
         """Grow one tree on rows with ``label, margin`` and the feature arrays."""
         tree = Tree()
-        cur = self._grad(rows).withColumn("node", F.lit(0)).persist(StorageLevel.MEMORY_AND_DISK)
+        from tabularis.session import materialize
+
+        cur = materialize(self._grad(rows).withColumn("node", F.lit(0)))
         try:
             open_nodes = {0}
             for level in range(self.depth + 1):
@@ -184,8 +186,7 @@ class BoostedTrees:
                     break
                 tree.splits.update(splits)
                 open_nodes = {c for n in splits for c in (2 * n + 1, 2 * n + 2)}
-                nxt = cur.withColumn("node", _child(splits, self.value_of)).persist(StorageLevel.MEMORY_AND_DISK)
-                nxt.count()
+                nxt = materialize(cur.withColumn("node", _child(splits, self.value_of)))
                 cur.unpersist()
                 cur = nxt
         finally:

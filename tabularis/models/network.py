@@ -65,6 +65,8 @@ class DenseNetwork:
     output: str = "sigmoid"
     keep: list[float] = field(default_factory=list)  # keep probability per hidden layer while training
     double_softmax: bool = False  # softmax output: use the probabilities as logits inside the loss
+    shift: np.ndarray | None = None  # fitted input standardisation: (x - shift) / scale
+    scale: np.ndarray | None = None
 
     def __post_init__(self):
         if self.hidden not in ("relu", "sigmoid"):
@@ -124,8 +126,14 @@ class DenseNetwork:
             return np.maximum(z, 0.0)
         return 1.0 / (1.0 + np.exp(-z))
 
+    def standardise(self, x: np.ndarray) -> np.ndarray:
+        if self.shift is None:
+            return x
+        return (x - self.shift) / self.scale
+
     def logits(self, theta: np.ndarray, x: np.ndarray, masks=None):
         params = self.unpack(theta)
+        x = self.standardise(x)
         acts = [x]
         h = x
         n_layers = len(self.sizes) - 1
@@ -287,7 +295,34 @@ _PARTIAL = T.StructType(
 
 
 def _features_of(batch: pa.RecordBatch, features: str) -> np.ndarray:
-    return matrix_from_list(batch.column(features))
+    """The feature matrix of a batch: raw float64 bytes per row, or an ``array<double>``."""
+    col = batch.column(features)
+    if pa.types.is_binary(col.type) or pa.types.is_large_binary(col.type):
+        if len(col) == 0:
+            return np.zeros((0, 0))
+        return np.frombuffer(b"".join(col.to_pylist()), dtype=np.float64).reshape(len(col), -1)
+    return matrix_from_list(col)
+
+
+def as_binary_features(df: DataFrame, features: str = "features") -> DataFrame:
+    """Replace an ``array<double>`` feature column by raw float64 bytes per row.
+
+    Loops that ship the same rows to Python many times convert once: moving a
+    binary cell into an Arrow batch is a copy, moving an array is per element."""
+    from tabularis.session import ship_package
+
+    ship_package(df.sparkSession)
+    fields = [T.StructField(f.name, T.BinaryType()) if f.name == features else f for f in df.schema.fields]
+    names = [f.name for f in df.schema.fields]
+
+    def run(batches):
+        for b in batches:
+            m = np.ascontiguousarray(matrix_from_list(b.column(features)), dtype=np.float64)
+            cells = pa.array([row.tobytes() for row in m], pa.binary()) if len(m) else pa.array([], pa.binary())
+            arrays = [cells if n == features else b.column(n) for n in names]
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+    return df.mapInArrow(run, T.StructType(fields))
 
 
 def _partial_batch(first, rows, loss, sq, ab, hit, vec) -> pa.RecordBatch:
@@ -396,7 +431,9 @@ class NetworkTrainer:
                 losses = arrays.get("losses", np.zeros(0))
                 sums = arrays.get("loss_sums", np.zeros(len(losses)))
                 history = [(i, float(v), float(t)) for i, (v, t) in enumerate(zip(losses, sums))]
-        cached = data.persist(StorageLevel.MEMORY_AND_DISK)
+        from tabularis.session import materialize
+
+        cached = materialize(as_binary_features(data))
         try:
             for k in range(start, steps):
                 lo, hi = batch_bounds(n_rows, self.config.batch, k) if cyclic else (0, n_rows)
@@ -471,9 +508,9 @@ class NetworkTrainer:
     ) -> np.ndarray:
         """Averaged local training: one job per epoch.  ``on_epoch(e, eval, theta)``
         is called with the evaluation of the parameters after epoch ``e`` (1-based)."""
-        sharded = (
-            data.repartition(shards, F.col("key")).sortWithinPartitions("pos").persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        from tabularis.session import materialize
+
+        sharded = materialize(as_binary_features(data.repartition(shards, F.col("key")).sortWithinPartitions("pos")))
         theta = np.asarray(theta0, dtype=np.float64).copy()
         try:
             for e in range(epochs):

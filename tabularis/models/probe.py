@@ -104,7 +104,9 @@ class LogisticProbe:
                 start, arrays, meta = found
                 theta = arrays["theta"]
                 optimizer.load(int(meta["clock"]), {k[5:]: v for k, v in arrays.items() if k.startswith("slot_")})
-        cached = data.persist(StorageLevel.MEMORY_AND_DISK)
+        from tabularis.session import materialize
+
+        cached = materialize(data)
         out = []
         phase = (save_every - 1) if save_every and save_phase is None else save_phase
         try:

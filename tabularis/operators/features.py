@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tabularis.operators.encoders import LevelOneHot, LevelOneHotModel, SentinelCounter, sentinel_count
 from tabularis.operators.stats import clean, column_stats, moments
-from tabularis.sources.tables import POLICY_KEY, POLICY_LABEL
+from tabularis.sources.tables import POLICY_KEY, POLICY_LABEL, qcol
 
 
 def distinct_rows(df: DataFrame, key: str = POLICY_KEY) -> DataFrame:
@@ -33,26 +33,26 @@ def non_binary(cols: Sequence[str]) -> list[str]:
 
 def interaction(a: str, b: str):
     """``{a}_x_{b}``: the product of two columns as double; NULL or NaN gives NULL."""
-    return (clean(F.col(a)) * clean(F.col(b))).alias(f"{a}_x_{b}")
+    return (clean(qcol(a)) * clean(qcol(b))).alias(f"{a}_x_{b}")
 
 
 def above(c: str, threshold: float | None):
     """1 when the cell is strictly above ``threshold``, else 0 (NULL and NaN give 0)."""
     if threshold is None:
         return F.lit(0)
-    return F.coalesce(clean(F.col(c)) > F.lit(float(threshold)), F.lit(False)).cast("int")
+    return F.coalesce(clean(qcol(c)) > F.lit(float(threshold)), F.lit(False)).cast("int")
 
 
 def zscore(c: str, mean: float | None, std: float | None):
     """``(x - mean) / std`` (sample std); NULL when std is missing or zero."""
     if mean is None or not std:
         return F.lit(None).cast("double")
-    return (clean(F.col(c)) - F.lit(mean)) / F.lit(std)
+    return (clean(qcol(c)) - F.lit(mean)) / F.lit(std)
 
 
 def mean_range(c, mean: float | None, lo: float | None, hi: float | None):
     """``(x - mean) / (max - min)``; NULL for a NULL cell or a zero range."""
-    x = clean(F.col(c)) if isinstance(c, str) else c
+    x = clean(qcol(c)) if isinstance(c, str) else c
     if mean is None or lo is None or hi is None or hi == lo:
         return F.lit(None).cast("double")
     return (x - F.lit(mean)) / F.lit(hi - lo)
@@ -61,7 +61,7 @@ def mean_range(c, mean: float | None, lo: float | None, hi: float | None):
 def math_expansions(c: str):
     """``sq = x^2``, ``sqr = x^2`` (a repeated square, not a root), ``log = ln(1+|x|)``,
     ``exp = e^x - 1``."""
-    x = clean(F.col(c))
+    x = clean(qcol(c))
     return {"sq": x * x, "sqr": x * x, "log": F.log1p(F.abs(x)), "exp": F.expm1(x)}
 
 
@@ -110,7 +110,7 @@ def basic_vectors(model: PipelineModel, df: DataFrame, features: Sequence[str],
     names = basic_feature_names(model, features)
     cells = []
     for n in names:
-        x = clean(F.col(n))
+        x = clean(qcol(n))
         cells.append(F.coalesce(x, F.lit(float(fill))) if fill is not None and n in features else x)
     lab = F.col(label).cast("int") if label and label in df.columns else F.lit(None).cast("int")
     return widened.select(F.col(key), lab.alias("target"), F.array(*cells).alias("features"))
@@ -151,7 +151,7 @@ class ExtendedFeatureModel:
 
     def transform(self, df: DataFrame, key: str = POLICY_KEY, label: str = POLICY_LABEL) -> DataFrame:
         wide = self.widen(df)
-        scaled = [mean_range(clean(F.col(n)), *self.scale.get(n, (None, None, None))) for n in self.names()]
+        scaled = [mean_range(clean(qcol(n)), *self.scale.get(n, (None, None, None))) for n in self.names()]
         lab = F.col(label).cast("int") if label in df.columns else F.lit(None).cast("int")
         return wide.select(F.col(key), lab.alias("target"), F.array(*scaled).alias("features"))
 

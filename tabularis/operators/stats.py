@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabularis.sources.tables import qcol
+
 BUCKETS = 1024
 MAX_ROUNDS = 80
 
@@ -31,8 +33,8 @@ def clean(c: Column) -> Column:
 
 def to_long(df: DataFrame, cols: Sequence[str], ids: Sequence[str] = (), key: str = "column", value: str = "value") -> DataFrame:
     """Unpivot ``cols`` into ``(ids..., key, value)`` rows with NaN as NULL."""
-    prepared = df.select(*ids, *[clean(F.col(c)).alias(c) for c in cols])
-    return prepared.unpivot(list(ids), list(cols), key, value)
+    prepared = df.select(*ids, *[clean(qcol(c)).alias(c) for c in cols])
+    return prepared.unpivot(list(ids), [qcol(c) for c in cols], key, value)
 
 
 def moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -43,7 +45,7 @@ def moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """
     aggs = []
     for i, c in enumerate(cols):
-        x = clean(F.col(c))
+        x = clean(qcol(c))
         aggs += [
             F.count(x).alias(f"n{i}"),
             F.avg(x).alias(f"a{i}"),
@@ -185,7 +187,7 @@ def level_counts_approx(df: DataFrame, cols: Sequence[str], rsd: float = 0.01) -
     """
     aggs = []
     for i, c in enumerate(cols):
-        x = clean(F.col(c))
+        x = clean(qcol(c))
         aggs += [
             F.max(x.isNull().cast("int")).alias(f"z{i}"),
             F.approx_count_distinct(x, rsd).alias(f"d{i}"),

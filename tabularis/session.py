@@ -83,3 +83,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def materialize(df):
+    """Cut ``df``'s lineage: write it to the shared checkpoint folder and keep the
+    short plan in memory.  Loops that run many jobs over the same rows plan each
+    job against this small plan instead of the whole derivation, and a lost
+    executor's blocks are re-read from the checkpoint rather than recomputed."""
+    from pyspark import StorageLevel
+
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)

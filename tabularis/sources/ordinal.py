@@ -20,14 +20,15 @@ MAX_BROADCAST_FILES = 200_000
 
 
 def read_in_file_order(
-    spark: SparkSession, path: str, name: str = "row_idx", start: int = 0
+    spark: SparkSession, path: str, name: str = "row_idx", start: int = 0, schema=None
 ) -> DataFrame:
     """Read Parquet at ``path`` and add ``name``: the row's 0-based (or ``start``-based)
     position in file order, files taken by path, then by position inside the file.
 
     The result is independent of how Spark splits the files for reading.
+    ``schema`` declares the columns instead of taking them from the files.
     """
-    raw = spark.read.parquet(path)
+    raw = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
     cols = raw.columns
     located = raw.select(
         *[F.col(c) for c in cols],

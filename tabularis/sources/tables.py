@@ -48,3 +48,10 @@ def is_integral(dtype: T.DataType) -> bool:
 
 def column_types(df: DataFrame) -> dict[str, T.DataType]:
     return {f.name: f.dataType for f in df.schema.fields}
+
+
+def qcol(name: str):
+    """A column by its exact name, even when the name contains dots (``x_0.5``)."""
+    from pyspark.sql import functions as F
+
+    return F.col("`" + name.replace("`", "``") + "`")
