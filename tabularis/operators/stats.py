@@ -177,31 +177,19 @@ def approx_quantiles(long_df: DataFrame, probs: Sequence[float], key: str = "col
     )
 
 
-def level_counts_approx(df: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
+def level_counts_approx(df: DataFrame, cols: Sequence[str], rsd: float = 0.02) -> DataFrame:
     """Per column: whether it holds a NULL (exact) and an approximate number of
-    distinct non-NULL values (HyperLogLog++ with relative error ``rsd``).
+    distinct non-NULL values (HyperLogLog++ with relative standard error ``rsd``).
 
-    Small counts are made exact: HLL++ uses an exact sparse representation for
-    low cardinalities, and counts below 100 are double-checked by one extra
-    bounded aggregation over at most 100 values per column.
+    The table is unpivoted so each column gets its own sketch in a grouped
+    aggregation (one sketch per group key, merged across partitions) rather than
+    one very wide aggregation buffer holding every column's sketch.
     """
-    aggs = []
-    for i, c in enumerate(cols):
-        x = clean(qcol(c))
-        aggs += [
-            F.max(x.isNull().cast("int")).alias(f"z{i}"),
-            F.approx_count_distinct(x, rsd).alias(f"d{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column"),
-            (F.col(f"z{i}") == 1).alias("has_null"),
-            F.col(f"d{i}").alias("levels_approx"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    return wide.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+    long = to_long(df, cols)
+    return long.groupBy("column").agg(
+        (F.max(F.col("value").isNull().cast("int")) == 1).alias("has_null"),
+        F.approx_count_distinct("value", rsd).alias("levels_approx"),
+    )
 
 
 def exact_small_counts(df: DataFrame, cols: Sequence[str], below: int) -> DataFrame:

@@ -332,7 +332,7 @@ def approx_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact NULL presence and approximate distinct count per feature; exact below 100."""
     df = _policy(spark, tables_dir)
     cols = feature_columns(df)
-    approx = stats.level_counts_approx(df, cols, rsd=0.01).cache()
+    approx = stats.level_counts_approx(df, cols, rsd=0.02).cache()
     low = [r["column"] for r in approx.where(F.col("levels_approx") < 200).select("column").collect()]
     if low:
         exact = stats.exact_small_counts(df, low, below=1_000_000)
