@@ -103,17 +103,19 @@ def basic_vectors(model: PipelineModel, df: DataFrame, features: Sequence[str],
                   label: str | None = POLICY_LABEL, fill: float | None = None) -> DataFrame:
     """``(key, label, features)``: originals as double, the count, the indicators.
 
-    ``fill`` replaces NULL and NaN originals inside the vector (models need it);
-    ``None`` keeps them NULL.
+    Built as one projection: indicators are written inline in the array rather
+    than added as columns first.  ``fill`` replaces NULL and NaN originals inside
+    the vector (models need it); ``None`` keeps them NULL.
     """
-    widened = model.transform(df)
-    names = basic_feature_names(model, features)
+    enc = [s for s in model.stages if isinstance(s, LevelOneHotModel)][0]
     cells = []
-    for n in names:
+    for n in features:
         x = clean(qcol(n))
-        cells.append(F.coalesce(x, F.lit(float(fill))) if fill is not None and n in features else x)
+        cells.append(F.coalesce(x, F.lit(float(fill))) if fill is not None else x)
+    cells.append(sentinel_count(list(features)).cast("double"))
+    cells += [c.cast("double") for c in enc.indicator_columns()]
     lab = F.col(label).cast("int") if label and label in df.columns else F.lit(None).cast("int")
-    return widened.select(F.col(key), lab.alias("target"), F.array(*cells).alias("features"))
+    return df.select(F.col(key), lab.alias("target"), F.array(*cells).alias("features"))
 
 
 @dataclass
