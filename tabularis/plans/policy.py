@@ -64,7 +64,9 @@ def sentinel_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = _policy(spark, tables_dir, "policy_train").select("id", *feats).unionByName(
         _policy(spark, tables_dir, "policy_test").select("id", *feats)
     )
-    return feat.distinct_rows(both).select("id", count_code(feats).alias("negative_one_vals"))
+    # Copies are verbatim, so count first and dedupe (id, count): the shuffle
+    # carries two columns instead of every feature.
+    return feat.distinct_rows(both.select("id", count_code(feats).alias("negative_one_vals")))
 
 
 SENTINEL_COUNT_SQL = (
