@@ -280,10 +280,13 @@ def fit_sigmoid_mlp_params(spark, train: DataFrame, epochs: int = 40, shards: in
                            on_epoch=None) -> np.ndarray:
     """Adam (rate 0.01, batches of 200) with averaged local epochs over key-hashed shards."""
     net = digit_mlp_network()
-    cfg = TrainConfig(optimizer="adam", rate=0.01, batch=200, seed=SEED)
-    theta0 = net.init(SEED, scheme="normal", std=0.1, hidden_bias=0.1)
     n = train.count()
     shards = shards or max(1, min(64, n // 20_000))
+    # Batches of 200 as in the original setting, smaller when a shard holds few rows
+    # so every epoch still makes about 20 updates.
+    batch = int(max(8, min(200, n // (20 * shards))))
+    cfg = TrainConfig(optimizer="adam", rate=0.01, batch=batch, seed=SEED)
+    theta0 = net.init(SEED, scheme="normal", std=0.1, hidden_bias=0.1)
     return NetworkTrainer(net, cfg).train_local(train, theta0, epochs, shards, on_epoch=on_epoch)
 
 
