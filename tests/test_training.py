@@ -87,3 +87,33 @@ def test_probe_resume_and_checkpoints(spark):
     rest = probe.train(df, SGD(0.1), 6, store=store2, save_every=1, resume=True)
     assert [r.step for r in rest] == [3, 4, 5]
     assert np.allclose(rest[-1].theta, full[-1].theta, rtol=1e-12)
+
+
+def test_ffm_gradient_matches_finite_differences():
+    from tabularis.models.ffm import FFMParams, gradients, predict_tokens
+
+    rng = np.random.default_rng(0)
+    n_index, n_field, k = 7, 3, 2
+    p = FFMParams(0.3, rng.normal(size=n_index), rng.normal(size=(n_index, n_field, k)))
+    fields, index = rng.integers(0, n_field, (4, 3)), rng.integers(0, n_index, (4, 3))
+    value, mask, y = rng.normal(size=(4, 3)), np.ones((4, 3), bool), rng.normal(size=4)
+    mask[0, 2] = False
+    _, _, g_w, g_v = gradients(p, fields, index, value, mask, y, 0.0)
+
+    def loss(q):
+        return ((predict_tokens(q, fields, index, value, mask)[0] - y) ** 2).sum()
+
+    eps = 1e-6
+    for a in range(n_index):
+        w1, w2 = p.w.copy(), p.w.copy()
+        w1[a] += eps
+        w2[a] -= eps
+        assert g_w[a] == pytest.approx((loss(FFMParams(p.w0, w1, p.v)) - loss(FFMParams(p.w0, w2, p.v))) / (2 * eps),
+                                       abs=1e-6)
+        for b in range(n_field):
+            for c in range(k):
+                v1, v2 = p.v.copy(), p.v.copy()
+                v1[a, b, c] += eps
+                v2[a, b, c] -= eps
+                num = (loss(FFMParams(p.w0, p.w, v1)) - loss(FFMParams(p.w0, p.w, v2))) / (2 * eps)
+                assert g_v[a, b, c] == pytest.approx(num, abs=1e-6)
