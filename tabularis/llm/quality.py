@@ -110,7 +110,7 @@ def _usage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if not len(word):
                     continue
                 first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
-                weight = (1 / piece.n_words)[piece.words.text[pick]][order]
+                weight = (1 / np.maximum(piece.n_words, 1))[piece.words.text[pick]][order]
                 keys.append(np.concatenate([-1 - np.arange(len(CLASSES)), [-100], word[first].astype(np.int64)]))
                 shares.append(np.concatenate([part.sum(0), [mine.sum()], np.add.reduceat(weight, first)]))
                 langs += [names[k]] * len(keys[-1])
