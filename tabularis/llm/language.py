@@ -112,6 +112,8 @@ class Models:
         n_langs = len(self.langs)
         lang = counts["lang"].map({x: i for i, x in enumerate(self.langs)}).to_numpy()
         self.grams, self.prob, self.contexts, self.rest = [], [], [], []
+        if not n_langs:
+            return
         below = np.full((1, n_langs), 1 / ALPHABET)
         below_keys = np.zeros(1, np.int64)
         for k in range(1, ORDER + 1):
@@ -137,8 +139,7 @@ class Models:
             self.contexts.append(contexts)
             self.rest.append(np.log2(rest))
         top = np.zeros((len(below), n_langs))
-        if len(counts):
-            np.add.at(top, (at, col), rows["n"].to_numpy())
+        np.add.at(top, (at, col), rows["n"].to_numpy())
         self.usual = -(top * self.prob[-1]).sum(0) / np.maximum(top.sum(0), 1)  # bits a letter
 
     def bits(self, spelling: Spelling) -> np.ndarray:
