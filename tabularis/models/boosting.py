@@ -150,7 +150,10 @@ class BoostedTrees:
         cand = cand.select(
             "node", "feature", "threshold",
             F.greatest("gain_left", "gain_right").alias("gain"),
-            (F.coalesce(F.col("gain_left"), F.lit(float("-inf"))) >= F.coalesce(F.col("gain_right"), F.lit(float("-inf")))).alias("default_left"),
+            (
+                F.coalesce(F.col("gain_left"), F.lit(float("-inf")))
+                >= F.coalesce(F.col("gain_right"), F.lit(float("-inf"))) * F.lit(1 - 1e-12)  # sums differ in their last digits
+            ).alias("default_left"),
         ).where(F.col("gain") > F.lit(0.0))
         cand = cand.persist(StorageLevel.MEMORY_AND_DISK)
         try:

@@ -12,10 +12,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# how Spark reports a file that was cut off, or a folder without one
+_DAMAGED = ("is not a Parquet file", "CANNOT_READ_FILE_FOOTER", "FAILED_READ_FILE", "UNABLE_TO_INFER_SCHEMA")
 _META = "__meta__"
 _SCHEMA = T.StructType(
     [
@@ -49,16 +52,29 @@ class CheckpointStore:
         self.spark.createDataFrame(pdf, _SCHEMA).coalesce(1).write.mode("overwrite").parquet(target)
         return target
 
+    def steps(self) -> list[int]:
+        """Steps that have a folder, complete or not, ascending; none if nothing was written yet."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        files = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(root):
+            return []
+        names = [f.getPath().getName() for f in files.listStatus(root)]
+        return sorted(int(n[5:]) for n in names if n.startswith("step="))
+
+    def _complete(self, step: int):
+        """The checkpoint of ``step``, or ``None`` if it was only partly written.  Other errors are raised."""
+        try:
+            arrays, meta = self.load(step)
+        except (PySparkException, Py4JJavaError) as e:
+            if any(sign in str(e) for sign in _DAMAGED):
+                return None
+            raise
+        return (step, arrays, meta) if meta.get("declared") == len(arrays) + 1 else None
+
     def complete_steps(self) -> list[int]:
         """Steps whose checkpoint is completely written, ascending."""
-        try:
-            with_step = T.StructType(list(_SCHEMA.fields) + [T.StructField("step", T.IntegerType())])
-            df = self.spark.read.schema(with_step).parquet(self.root)
-        except Exception:  # no checkpoint written yet
-            return []
-        declared = F.max(F.when(F.col("name").startswith(_META), F.element_at("values", 2)))
-        found = df.groupBy("step").agg(F.count(F.lit(1)).alias("n"), declared.alias("declared"))
-        return sorted(int(r["step"]) for r in found.where(F.col("n") == F.col("declared")).collect())
+        return [s for s in self.steps() if self._complete(s)]
 
     def load(self, step: int) -> tuple[dict[str, np.ndarray], dict[str, float]]:
         rows = self.spark.read.schema(_SCHEMA).parquet(self.path(step)).collect()
@@ -66,15 +82,11 @@ class CheckpointStore:
         for r in rows:
             if r["name"].startswith(_META):
                 keys = [k for k in r["name"].split("|", 1)[1].split(",") if k]
-                meta = {"step": r["values"][0], **dict(zip(keys, r["values"][2:]))}
+                meta = {"step": r["values"][0], "declared": r["values"][1], **dict(zip(keys, r["values"][2:]))}
             else:
                 arrays[r["name"]] = np.asarray(r["values"], dtype=np.float64)
         return arrays, meta
 
     def latest(self):
         """``(step, arrays, meta)`` of the newest complete checkpoint, or ``None``."""
-        steps = self.complete_steps()
-        if not steps:
-            return None
-        arrays, meta = self.load(steps[-1])
-        return steps[-1], arrays, meta
+        return next(filter(None, map(self._complete, reversed(self.steps()))), None)

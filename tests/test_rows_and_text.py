@@ -113,3 +113,23 @@ def test_field_parser(spark):
     assert [(t["field"], t["index"], t["value"]) for t in got[0]["tokens"]] == [(0, 9, 1.0), (1, 600, 0.5)]
     assert got[6]["tokens"] == [] and got[7]["label"] == 14.25
     assert sorted(r["line_no"] for r in bad.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_csv_columns_follow_the_header(spark, tmp_path):
+    from tabularis.sources.csv import read_csv
+
+    (tmp_path / "swapped.csv").write_text("b,a\n2,1\n")
+    assert read_csv(spark, str(tmp_path), _ab()).collect() == [(1, 2)]
+
+
+def _ab():
+    from pyspark.sql import types as T
+
+    return T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())])
+
+
+def test_overflowing_values_and_inner_returns_are_rejected(spark):
+    from tabularis.sources.sparse_text import parse_labelled
+
+    lines = spark.createDataFrame([(1, "1 3:" + "9" * 400), (2, "1 3:1\r 4:1"), (3, "1 3:1 4:2\r")], "line_no bigint, line string")
+    assert {r["line_no"]: r["reason"] for r in parse_labelled(lines).collect()} == {1: "bad_pair", 2: "bad_pair", 3: None}

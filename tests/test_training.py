@@ -117,3 +117,18 @@ def test_ffm_gradient_matches_finite_differences():
                 v2[a, b, c] -= eps
                 num = (loss(FFMParams(p.w0, p.w, v1)) - loss(FFMParams(p.w0, p.w, v2))) / (2 * eps)
                 assert g_v[a, b, c] == pytest.approx(num, abs=1e-6)
+
+
+def test_resume_skips_a_truncated_checkpoint(spark, tmp_path):
+    from tabularis.sources.checkpoints import CheckpointStore
+
+    store = CheckpointStore(spark, str(tmp_path / "model"))
+    assert store.latest() is None
+    for step in (10, 20):
+        store.save(step, {"theta": np.full(500, float(step))}, {"clock": step})
+    part = next((tmp_path / "model" / "step=000000020").glob("part-*.parquet"))
+    part.write_bytes(part.read_bytes()[: part.stat().st_size // 2])
+    for crc in part.parent.glob(".*.crc"):
+        crc.write_bytes(b"")
+    step, arrays, meta = store.latest()
+    assert (step, arrays["theta"][0], meta["clock"]) == (10, 10.0, 10.0)
