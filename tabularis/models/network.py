@@ -7,14 +7,15 @@ its Arrow batches into NumPy matrices and returns one small partial result
 and only those partials reach the driver, in a fixed order so that a run is
 reproducible to the last bit.
 
-Two training modes:
+Three training modes:
 
 * ``steps``: one job per update over a batch of rows chosen by position (the
   cyclic cursor or the full table).  Exact, resumable from checkpoints.
+* ``epochs``: one job and one update per epoch, with the gradient of all rows.
 * ``local``: one job per epoch.  Each shard (rows hashed by key, sorted by
-  position) runs mini-batches on its own copy of the parameters; the driver
-  averages the copies weighted by shard row counts.  Far fewer jobs for long
-  runs; results depend only on the shard count and the seed.
+  position) runs mini-batches on its own copy of the parameters and optimiser
+  state; the copies are averaged weighted by shard row counts.  Far fewer jobs
+  for long runs; results depend only on the rows per shard and the seed.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -96,7 +98,7 @@ class DenseNetwork:
 
     @staticmethod
     def pack(arrays: Sequence[np.ndarray]) -> np.ndarray:
-        return np.concatenate([np.asarray(a, dtype=np.float64).ravel() for a in arrays])
+        return np.concatenate([np.ravel(a) for a in arrays])
 
     def init(self, seed: int, scheme: str = "glorot", std: float = 0.1, hidden_bias: float = 0.0,
              output_bias: float = 0.0) -> np.ndarray:
@@ -150,7 +152,10 @@ class DenseNetwork:
         raise AssertionError
 
     def predict(self, theta: np.ndarray, x: np.ndarray) -> np.ndarray:
-        z, _ = self.logits(theta, x)
+        return self.outputs(self.logits(theta, x)[0])
+
+    def outputs(self, z: np.ndarray) -> np.ndarray:
+        """The output activation of the last layer's sums ``z``."""
         if self.output == "sigmoid":
             return 1.0 / (1.0 + np.exp(-z[:, 0]))
         if self.output == "softmax":
@@ -169,9 +174,8 @@ class DenseNetwork:
             out.append((u < keep).astype(np.float64) / keep)
         return out
 
-    def loss_grad(self, theta: np.ndarray, x: np.ndarray, y: np.ndarray, masks=None):
-        """Summed loss, summed gradient and the number of rows used."""
-        z, acts = self.logits(theta, x, masks)
+    def row_losses(self, z: np.ndarray, y: np.ndarray):
+        """Per row: the loss, its derivative by ``z``, and whether the label is usable."""
         if self.output == "sigmoid":
             zz = z[:, 0]
             loss = np.maximum(zz, 0) - zz * y + np.log1p(np.exp(-np.abs(zz)))
@@ -206,6 +210,15 @@ class DenseNetwork:
             loss = err * err
             dz = (2.0 * err)[:, None]
             used = np.ones(len(y), dtype=bool)
+        return loss, dz, used
+
+    def loss_grad(self, theta: np.ndarray, x: np.ndarray, y: np.ndarray, masks=None):
+        """Summed loss, summed gradient and the number of rows used."""
+        z, acts = self.logits(theta, x, masks)
+        loss, dz, used = self.row_losses(z, y)
+        return float(loss.sum()), self._gradient(theta, acts, dz, masks), int(used.sum())
+
+    def _gradient(self, theta: np.ndarray, acts: list[np.ndarray], dz: np.ndarray, masks) -> np.ndarray:
         params = self.unpack(theta)
         grads = [None] * len(params)
         n_layers = len(self.sizes) - 1
@@ -224,9 +237,23 @@ class DenseNetwork:
                     d = (raw > 0).astype(np.float64) if self.hidden == "relu" else raw * (1 - raw)
                     delta = back * d * mk
                 else:
-                    d = (a > 0).astype(np.float64) if self.hidden == "relu" else a * (1 - a)
+                    d = a > 0 if self.hidden == "relu" else a * (1 - a)
                     delta = back * d
-        return float(loss.sum()), self.pack(grads), int(used.sum())
+        return self.pack(grads)
+
+    def measured_gradient(self, theta: np.ndarray, x: np.ndarray, y: np.ndarray):
+        """One pass without dropout: the sums of ``measures`` and the summed gradient."""
+        z, acts = self.logits(theta, x)
+        return self.measures(z, y), self._gradient(theta, acts, self.row_losses(z, y)[1].astype(theta.dtype), None)
+
+    def measures(self, z: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Summed loss, squared error, absolute error and correct count of the last layer's sums ``z``."""
+        loss, out = self.row_losses(z, y)[0].sum(), self.outputs(z)
+        if self.output == "softmax":
+            return np.array([loss, 0.0, 0.0, (np.argmax(out, axis=1) == np.nan_to_num(y, nan=-1)).sum()])
+        err = out - y
+        hit = ((out > 0.5) == y).sum() if self.output == "sigmoid" else 0
+        return np.array([loss, (err * err).sum(), np.abs(err).sum(), hit])
 
     # ------------------------------------------------------------ Spark
     def score(self, df: DataFrame, theta: np.ndarray, keep: Sequence[str], inputs, out: str = "prediction",
@@ -267,6 +294,12 @@ def _ship(df: DataFrame, theta: np.ndarray):
     return theta
 
 
+def _release(payload) -> None:
+    """Remove shipped parameters from driver and executors once their job has ended."""
+    if hasattr(payload, "destroy"):
+        payload.destroy()
+
+
 # ------------------------------------------------------------------ training
 
 
@@ -279,6 +312,7 @@ class TrainConfig:
     seed: int = 7
     batch: int = 1000
     l2: float = 0.0
+    dtype: str = "float64"  # numbers that epoch mode computes gradients with and moves; sums and updates are float64
 
 
 _PARTIAL = T.StructType(
@@ -326,36 +360,23 @@ def as_binary_features(df: DataFrame, features: str = "features") -> DataFrame:
 
 
 def _partial_batch(first, rows, loss, sq, ab, hit, vec) -> pa.RecordBatch:
-    """One partial result; the vector travels as raw float64 bytes."""
+    """One partial result; the vector travels as raw bytes."""
     return pa.RecordBatch.from_arrays(
         [pa.array([first], pa.int64()), pa.array([rows], pa.int64()), pa.array([loss]), pa.array([sq]),
-         pa.array([ab]), pa.array([hit]), pa.array([np.asarray(vec, dtype=np.float64).tobytes()], pa.binary())],
+         pa.array([ab]), pa.array([hit]), pa.array([vec.tobytes()], pa.binary())],
         names=[f.name for f in _PARTIAL.fields],
     )
 
 
-def collect_partials(part: DataFrame) -> list[dict]:
+def collect_partials(part: DataFrame, dtype: str = "float64") -> list[dict]:
     """Partial results as dicts ordered by ``first``, vectors decoded to NumPy."""
     table = part.toArrow()
     cols = {n: table.column(n).to_pylist() for n in table.column_names if n != "vec"}
-    vecs = table.column("vec").to_pylist()
-    rows = [{**{n: cols[n][i] for n in cols}, "vec": np.frombuffer(vecs[i], dtype=np.float64)} for i in range(table.num_rows)]
+    vecs = [np.frombuffer(v.as_buffer(), dtype) for v in table.column("vec")]
+    rows = [{**{n: cols[n][i] for n in cols}, "vec": vecs[i]} for i in range(table.num_rows)]
     return sorted(rows, key=lambda r: r["first"])
 
 
-def _evaluate(net: DenseNetwork, theta, x, y):
-    """Summed loss, squared error, absolute error and correct count of a block of rows."""
-    loss, _, n = net.loss_grad(theta, x, y) if len(y) else (0.0, None, 0)
-    p = net.predict(theta, x)
-    if net.output == "softmax":
-        lab = np.nan_to_num(y, nan=-1)
-        hit = float((np.argmax(p, axis=1) == lab).sum())
-        return loss, 0.0, 0.0, hit
-    err = p - y
-    hit = float(((p > 0.5).astype(float) == y).sum()) if net.output == "sigmoid" else 0.0
-    return loss, float((err * err).sum()), float(np.abs(err).sum()), hit
-
-
 class NetworkTrainer:
     """Train a ``DenseNetwork`` on a DataFrame ``(pos, key, label, features)``.
 
@@ -396,7 +417,71 @@ class NetworkTrainer:
                 yield _partial_batch(first, rows, loss, 0.0, 0.0, 0.0, grad)
 
         part = data.where((F.col("pos") >= F.lit(lo)) & (F.col("pos") < F.lit(hi))).mapInArrow(run, _PARTIAL)
-        return _reduce(part, theta.size)
+        try:
+            stats, grad = _reduce(part, theta.size, data.rdd.getNumPartitions())
+        finally:
+            _release(payload)
+        return stats["loss"], grad, stats["rows"]
+
+    # --------------------------------------------------- epoch mode
+    def train_epochs(
+        self,
+        data: DataFrame,
+        theta0: np.ndarray,
+        epochs: int,
+        rows_per_task: int,
+        on_epoch: Callable[[int, dict, np.ndarray], None] | None = None,
+    ) -> np.ndarray:
+        """One update per epoch with the gradient of all rows and one optimiser state.
+
+        Tasks stream their rows, so their memory does not depend on ``rows_per_task``.  ``on_epoch(e, sums,
+        theta)`` is called with the evaluation of the parameters after epoch ``e`` (1-based), which the next
+        epoch's pass over the rows gives for free."""
+        from tabularis.session import materialize
+
+        if any(k < 1.0 for k in self.net.keep):
+            raise ValueError("dropout needs training by steps or local epochs")
+        tasks = max(1, -(-data.count() // rows_per_task))
+        rows = materialize(as_binary_features(data.repartition(tasks, "key").sortWithinPartitions("pos")))
+        opt = self.optimizer()
+        theta = np.array(theta0, dtype=np.float64)
+        try:
+            for e in range(epochs):
+                stats, grad = self._full_pass(rows, theta, tasks)
+                if e > 0 and on_epoch:
+                    on_epoch(e, stats, theta)
+                if self.config.reduction == "mean":
+                    grad /= max(stats["rows"], 1)
+                theta = opt.step(theta, grad)
+            if on_epoch:
+                on_epoch(epochs, self.evaluate(rows, theta), theta)
+        finally:
+            rows.unpersist()
+        return theta
+
+    def _full_pass(self, rows: DataFrame, theta: np.ndarray, tasks: int) -> tuple[dict, np.ndarray]:
+        """Evaluation sums and summed gradient over all rows."""
+        net, payload = self.net, _ship(rows, theta.astype(self.config.dtype))
+
+        def run(batches):
+            th = payload.value if hasattr(payload, "value") else payload
+            first, n, sums, grad = None, 0, np.zeros(4), None
+            for b in batches:
+                if not b.num_rows:
+                    continue
+                y = b.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
+                part, g = net.measured_gradient(th, _features_of(b, "features").astype(th.dtype), y)
+                grad = g if grad is None else np.add(grad, g, out=grad)
+                sums += part
+                n += b.num_rows
+                first = b.column("pos")[0].as_py() if first is None else first
+            if n:
+                yield _partial_batch(first, n, *sums, grad)
+
+        try:
+            return _reduce(rows.mapInArrow(run, _PARTIAL), theta.size, tasks, self.config.dtype)
+        finally:
+            _release(payload)
 
     def train_steps(
         self,
@@ -464,14 +549,17 @@ class NetworkTrainer:
         return np.concatenate(parts)
 
     # --------------------------------------------------- local mode
-    def local_epoch(self, shards: DataFrame, theta: np.ndarray, epoch: int, opt_state=None):
-        """Evaluate ``theta`` on every row, then run one epoch of local mini-batches
-        per shard.  Returns ``(eval sums, averaged parameters, rows)``."""
-        net, cfg = self.net, self.config
-        payload = _ship(shards, theta)
+    def local_epoch(self, shards: DataFrame, state: np.ndarray, epoch: int, n_shards: int) -> tuple[dict, np.ndarray]:
+        """Evaluate the parameters on every row, then run one epoch of local mini-batches per shard.
+
+        ``state`` holds parameters and optimiser state (``Optimizer.packed``).  Returns the evaluation sums and
+        the average of the shards' states."""
+        net, cfg, trainer = self.net, self.config, self
+        payload = _ship(shards, state)
 
         def run(batches):
-            th0 = payload.value if hasattr(payload, "value") else payload
+            opt = trainer.optimizer()
+            th = opt.unpacked(payload.value if hasattr(payload, "value") else payload)
             blocks = [b for b in batches if b.num_rows]
             if not blocks:
                 return
@@ -481,9 +569,7 @@ class NetworkTrainer:
             pos = np.concatenate([b.column("pos").to_numpy() for b in blocks])
             order = np.argsort(pos, kind="stable")
             x, y, keys, pos = x[order], y[order], keys[order], pos[order]
-            loss, sq, ab, hit = _evaluate(net, th0, x, y)
-            opt = make_optimizer(cfg.optimizer, rate=cfg.rate, **cfg.optimizer_args)
-            th = th0.copy()
+            sums = net.measures(net.logits(th, x)[0], y)
             for s in range(0, len(y), cfg.batch):
                 sl = slice(s, s + cfg.batch)
                 masks = net.masks(keys[sl], cfg.seed, epoch)
@@ -492,32 +578,38 @@ class NetworkTrainer:
                     continue
                 g = g / n if cfg.reduction == "mean" else g
                 th = opt.step(th, g)
-            yield _partial_batch(int(pos[0]), len(y), loss, sq, ab, hit, th * len(y))
+            yield _partial_batch(int(pos[0]), len(y), *sums, opt.packed(th) * len(y))
 
-        part = shards.mapInArrow(run, _PARTIAL)
-        sums, total, rows, stats = _reduce(part, theta.size, with_stats=True)
-        return stats, total / max(rows, 1), rows
+        try:
+            stats, total = _reduce(shards.mapInArrow(run, _PARTIAL), state.size, n_shards)
+        finally:
+            _release(payload)
+        return stats, total / stats["rows"] if stats["rows"] else state
 
     def train_local(
         self,
         data: DataFrame,
         theta0: np.ndarray,
         epochs: int,
-        shards: int,
+        rows_per_shard: int,
         on_epoch: Callable[[int, dict, np.ndarray], None] | None = None,
     ) -> np.ndarray:
         """Averaged local training: one job per epoch.  ``on_epoch(e, eval, theta)``
-        is called with the evaluation of the parameters after epoch ``e`` (1-based)."""
+        is called with the evaluation of the parameters after epoch ``e`` (1-based).
+
+        A task holds the about ``rows_per_shard`` rows of its shard in memory; more rows make more shards."""
         from tabularis.session import materialize
 
-        sharded = materialize(as_binary_features(data.repartition(shards, F.col("key")).sortWithinPartitions("pos")))
-        theta = np.asarray(theta0, dtype=np.float64).copy()
+        n_shards = max(1, -(-data.count() // rows_per_shard))
+        sharded = materialize(as_binary_features(data.repartition(n_shards, F.col("key")).sortWithinPartitions("pos")))
+        theta = np.array(theta0, dtype=np.float64)
+        state = self.optimizer().packed(theta)
         try:
             for e in range(epochs):
-                stats, theta_new, _ = self.local_epoch(sharded, theta, e)
+                stats, state = self.local_epoch(sharded, state, e, n_shards)
                 if e > 0 and on_epoch:
                     on_epoch(e, stats, theta)
-                theta = theta_new
+                theta = self.optimizer().unpacked(state)
             if on_epoch:
                 on_epoch(epochs, self.evaluate(sharded, theta), theta)
         finally:
@@ -538,16 +630,17 @@ class NetworkTrainer:
                     continue
                 x = _features_of(b, "features")
                 y = b.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
-                tot += np.array(_evaluate(net, th, x, y))
+                tot += net.measures(net.logits(th, x)[0], y)
                 rows += b.num_rows
                 p0 = int(b.column("pos").to_numpy().min())
                 first = p0 if first is None else min(first, p0)
             if rows:
                 yield _partial_batch(first, rows, tot[0], tot[1], tot[2], tot[3], np.zeros(0))
 
-        part = data.mapInArrow(run, _PARTIAL)
-        _, _, _, stats = _reduce(part, 0, with_stats=True)
-        return stats
+        try:
+            return _reduce(data.mapInArrow(run, _PARTIAL), 0, 1)[0]
+        finally:
+            _release(payload)
 
 
 # Partial results up to this many doubles in total are collected directly;
@@ -556,44 +649,29 @@ DIRECT_REDUCE = 8_000_000
 CHUNK = 1 << 16
 
 
-def _reduce(part: DataFrame, size: int, with_stats: bool = False):
-    """Sum partial results in a fixed order (by first position)."""
-    n_parts = part.rdd.getNumPartitions()
-    if n_parts * max(size, 1) <= DIRECT_REDUCE:
-        rows = collect_partials(part)
+def _reduce(part: DataFrame, size: int, n_parts: int, dtype: str = "float64") -> tuple[dict, np.ndarray]:
+    """The partial results' sums and summed vector, added in a fixed order (by first position)."""
+    if n_parts * size <= DIRECT_REDUCE:
+        meta = collect_partials(part, dtype)
         vec = np.zeros(size)
-        for r in rows:
-            if size:
-                vec += r["vec"]
-        meta = rows
+        for r in meta if size else []:
+            vec += r["vec"]
     else:
-        vec, meta = _chunked_sum(part, size)
-    loss = float(sum(r["loss"] for r in meta))
-    rows_n = int(sum(r["rows"] for r in meta))
-    if with_stats:
-        stats = {
-            "loss": loss,
-            "sq": float(sum(r["sq"] for r in meta)),
-            "ab": float(sum(r["ab"] for r in meta)),
-            "hit": float(sum(r["hit"] for r in meta)),
-            "rows": rows_n,
-        }
-        return loss, vec, rows_n, stats
-    return loss, vec, rows_n
-
-
-def _chunked_sum(part: DataFrame, size: int):
+        vec, meta = _chunked_sum(part, size, dtype)
+    stats = {name: float(sum(r[name] for r in meta)) for name in ("loss", "sq", "ab", "hit")}
+    return {**stats, "rows": int(sum(r["rows"] for r in meta))}, vec
+
+
+def _chunked_sum(part: DataFrame, size: int, dtype: str):
     """Cut every partial vector into chunks and sum each chunk on the executors;
     a group holds one chunk per task, so its size is bounded by the task count."""
-    import pandas as pd
-    from pyspark.sql.functions import pandas_udf
 
-    @pandas_udf(T.ArrayType(T.DoubleType()))
-    def vsum(v: pd.Series) -> list:
-        return np.sum(np.stack([np.frombuffer(a, dtype=np.float64) for a in v]), axis=0)
+    @F.pandas_udf("binary")
+    def vsum(first: pd.Series, v: pd.Series) -> bytes:
+        return np.sum(np.stack([np.frombuffer(v.iloc[i], dtype) for i in np.argsort(first.to_numpy())]), axis=0, dtype=np.float64).tobytes()
 
     n_chunks = -(-size // CHUNK)
-    width = CHUNK * 8
+    width = CHUNK * np.dtype(dtype).itemsize
     cached = part.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         meta = sorted(cached.select("first", "rows", "loss", "sq", "ab", "hit").collect(), key=lambda r: r["first"])
@@ -602,11 +680,11 @@ def _chunked_sum(part: DataFrame, size: int):
             "first", F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(n_chunks - 1)),
                                               lambda c: F.substring("vec", c * F.lit(width) + F.lit(1), width))).alias("chunk", "part")
         )
-        summed = pieces.groupBy("chunk").agg(vsum("part").alias("s")).collect()
+        summed = pieces.groupBy("chunk").agg(vsum("first", "part").alias("s")).collect()
     finally:
         cached.unpersist()
     vec = np.zeros(size)
     for r in summed:
         c = int(r["chunk"])
-        vec[c * CHUNK : c * CHUNK + len(r["s"])] = np.asarray(r["s"])
+        vec[c * CHUNK : (c + 1) * CHUNK] = np.frombuffer(r["s"])
     return vec, meta

@@ -28,6 +28,8 @@ from tabularis.sources.ordinal import read_in_file_order
 from tabularis.sources.tables import IMAGE_SIDE, N_PIXELS, pixel_columns, read_table, table_path
 
 SEED = 1234
+BATCH = 16  # rows per update of the sigmoid network
+ROWS_PER_SHARD = 20_000  # held in one task's memory during local epochs
 PIX = pixel_columns()
 
 
@@ -276,18 +278,12 @@ def digit_mlp_network() -> DenseNetwork:
     return DenseNetwork([N_PIXELS, 100, 30, 10], hidden="sigmoid", output="softmax")
 
 
-def fit_sigmoid_mlp_params(spark, train: DataFrame, epochs: int = 40, shards: int | None = None,
-                           on_epoch=None) -> np.ndarray:
-    """Adam (rate 0.01, batches of 200) with averaged local epochs over key-hashed shards."""
+def fit_sigmoid_mlp_params(spark, train: DataFrame, epochs: int = 40, on_epoch=None) -> np.ndarray:
+    """Adam (rate 0.01) with averaged local epochs over key-hashed shards."""
     net = digit_mlp_network()
-    n = train.count()
-    shards = shards or max(1, min(64, n // 20_000))
-    # Batches of 200 as in the original setting, smaller when a shard holds few rows
-    # so every epoch still makes about 20 updates.
-    batch = int(max(8, min(200, n // (20 * shards))))
-    cfg = TrainConfig(optimizer="adam", rate=0.01, batch=batch, seed=SEED)
+    cfg = TrainConfig(optimizer="adam", rate=0.01, batch=BATCH, seed=SEED)
     theta0 = net.init(SEED, scheme="normal", std=0.1, hidden_bias=0.1)
-    return NetworkTrainer(net, cfg).train_local(train, theta0, epochs, shards, on_epoch=on_epoch)
+    return NetworkTrainer(net, cfg).train_local(train, theta0, epochs, ROWS_PER_SHARD, on_epoch=on_epoch)
 
 
 def _mlp_rows(df: DataFrame, pos: str) -> DataFrame:

@@ -71,10 +71,43 @@ def test_local_training_learns(spark):
     net = DenseNetwork([3, 8, 1], hidden="relu", output="sigmoid")
     seen = []
     NetworkTrainer(net, TrainConfig(optimizer="adam", rate=0.05, batch=32)).train_local(
-        rows, net.init(4), 6, shards=2, on_epoch=lambda e, s, th: seen.append(s["loss"] / s["rows"]))
+        rows, net.init(4), 6, rows_per_shard=200, on_epoch=lambda e, s, th: seen.append(s["loss"] / s["rows"]))
     assert len(seen) == 6 and seen[-1] < seen[0] and seen[-1] < 0.5
 
 
+@pytest.mark.parametrize("direct", [True, False])
+def test_epochs_sum_the_gradient_of_all_rows(spark, monkeypatch, direct):
+    from tabularis.models import network
+
+    if not direct:  # large networks: sums are made on the executors
+        monkeypatch.setattr(network, "DIRECT_REDUCE", 0)
+    x = np.array([[1.0, 2.0], [0.0, -1.0], [3.0, 0.5], [2.0, 2.0]])
+    y = np.array([1.0, 0.0, 2.0, 5.0])
+    rows = spark.createDataFrame([(i, i, float(y[i]), x[i].tolist()) for i in range(4)],
+                                 "pos bigint, key bigint, label double, features array<double>")
+    w, seen, expected = np.zeros(3), [], []  # two weights and the bias of a linear model
+    trainer = NetworkTrainer(DenseNetwork([2, 1], output="linear"), TrainConfig(rate=0.05))
+    theta = trainer.train_epochs(rows, w, 3, rows_per_task=2, on_epoch=lambda e, s, th: seen.append((e, s["sq"], s["ab"])))
+    with_bias = np.column_stack([x, np.ones(4)])
+    for e in (1, 2, 3):
+        w = w - 0.05 * 2 * with_bias.T @ (with_bias @ w - y) / 4
+        expected.append((e, ((with_bias @ w - y) ** 2).sum(), np.abs(with_bias @ w - y).sum()))
+    assert np.allclose(theta, w) and np.allclose(seen, expected)
+
+
+def test_optimiser_state_lasts_over_local_epochs(spark):
+    """Adam's moments carry over: two epochs of one batch equal two updates of one optimiser."""
+    rows = spark.createDataFrame([(0, 0, 4.0, [1.0])], "pos bigint, key bigint, label double, features array<double>")
+    trainer = NetworkTrainer(DenseNetwork([1, 1], output="linear"), TrainConfig(optimizer="adam", rate=0.1, batch=5))
+    theta = trainer.train_local(rows, np.zeros(2), 2, rows_per_shard=10)
+    w, m, v = 0.0, 0.0, 0.0  # weight and bias have the same gradient
+    for t in (1, 2):
+        g = 2 * (2 * w - 4)
+        m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
+        w -= 0.1 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
+    assert np.allclose(theta, w, rtol=1e-6)
+
+
 def test_probe_resume_and_checkpoints(spark):
     df = spark.createDataFrame([(float(i % 7), float(i % 2)) for i in range(50)], "x double, y double")
     probe = LogisticProbe(["x"], "y")
