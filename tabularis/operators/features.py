@@ -26,6 +26,12 @@ def distinct_rows(df: DataFrame, key: str = POLICY_KEY) -> DataFrame:
     return df.dropDuplicates([key])
 
 
+def first_copies(df: DataFrame, order_col: str = "row_idx", key: str = POLICY_KEY) -> DataFrame:
+    """One row per key with the smallest ``order_col`` of its verbatim copies."""
+    same = [F.first(qcol(c)).alias(c) for c in df.columns if c not in (key, order_col)]
+    return df.groupBy(key).agg(F.min(order_col).alias(order_col), *same)
+
+
 def non_binary(cols: Sequence[str]) -> list[str]:
     """Columns whose name does not mark them binary (``_bin``)."""
     return [c for c in cols if "_bin" not in c]

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabularis.session import materialize
 from tabularis.sources.tables import qcol
 
 BUCKETS = 1024
@@ -134,6 +135,9 @@ def exact_quantiles(
         )
         for r in picked:
             state[(r["k"], int(r["rank"]))] = [float(r["bmin"]), float(r["bmax"]), float(r["before"])]
+    still_open = sorted({str(k) for (k, _), (lo, hi, _) in state.items() if lo < hi})
+    if still_open:
+        raise ArithmeticError(f"quantiles not found in {MAX_ROUNDS} rounds: {still_open[:5]}")
     out = []
     for r in totals:
         n = int(round(r["n"]))
@@ -158,9 +162,13 @@ def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def column_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``column, n_values, mean, median, std, min, max`` per column (all columns of ``cols``)."""
-    mom = moments(df, cols)
-    med = exact_medians(df, cols)
+    """``column, n_values, mean, median, std, min, max`` per column (all columns of ``cols``).
+
+    The rows are computed once and kept: every round of the median search reads them again."""
+    rows = materialize(df.select(*[clean(qcol(c)).alias(c) for c in cols]))
+    mom = moments(rows, cols)
+    med = exact_medians(rows, cols)
+    rows.unpersist()
     return (
         mom.join(F.broadcast(med), "column", "left")
         .select("column", "position", "n_values", "mean", "median", "std", "min", "max")

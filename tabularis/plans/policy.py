@@ -205,7 +205,7 @@ def feature_width(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extended_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product, -1 count, median/mean flags, small one-hot sets, then mean-range scaling."""
     ordered = _ordered(spark, tables_dir)
-    distinct = ordered.dropDuplicates(["id"])
+    distinct = feat.first_copies(ordered)
     feats = feature_columns(ordered, exclude=("row_idx", "id", "target"))
     model = feat.fit_extended(distinct, feats, order_col="row_idx")
     return model.transform(distinct)

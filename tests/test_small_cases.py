@@ -51,6 +51,28 @@ def test_flags_and_scaling(g1):
     assert np.allclose(got.s.fillna(99).values, [-0.142857, 0, -0.428571, 99, 0.571429], atol=1e-6)
 
 
+def test_indicator_named_like_a_column_fails_the_fit(spark):
+    rows = spark.createDataFrame([(i, i % 3, 5) for i in range(6)], "row_idx bigint, a int, a_1 int")
+    with pytest.raises(ValueError, match="a_1"):
+        LevelOneHot(inputCols=["a"], orderCol="row_idx", minLevels=3, maxLevels=19).fit(rows)
+
+
+def test_levels_follow_the_first_copy_of_each_row(spark):
+    rows = [(0, 1, 5), (1, 2, 7), (2, 3, 9), (3, 2, 7), (4, 1, 5)]  # ids 1 and 2 come again at the end
+    df = spark.createDataFrame(rows, "row_idx bigint, id bigint, a int").repartition(4, "row_idx")
+    once = feat.first_copies(df)
+    assert sorted(map(tuple, once.select("row_idx", "id", "a").collect())) == rows[:3]
+    model = LevelOneHot(inputCols=["a"], orderCol="row_idx", minLevels=3, maxLevels=6).fit(once)
+    assert model.indicator_names() == ["a_5", "a_7", "a_9"]
+
+
+def test_unfinished_quantile_search_raises(spark, monkeypatch):
+    monkeypatch.setattr(stats, "MAX_ROUNDS", 1)
+    df = spark.createDataFrame([(float(10**i),) for i in range(9)], "x double")
+    with pytest.raises(ArithmeticError, match="x"):
+        stats.exact_medians(df, ["x"])
+
+
 def test_one_hot_levels_and_gates(spark, g1):
     model = LevelOneHot(inputCols=["a_cat", "b_bin", "x"], orderCol="row_idx", minLevels=3, maxLevels=19).fit(g1)
     assert model.indicator_names() == ["a_cat_2", "a_cat_-1", "a_cat_0", "x_1.0", "x_2.0", "x_-1.0", "x_nan", "x_6.0"]
