@@ -8,14 +8,13 @@ level the job
    (pipelined, no shuffle) and sums ``g, h`` per ``(node, feature, value)``;
    the shuffle carries distinct triples, never rows, and a hot feature costs
    no more than a rare one after the partial aggregation;
-2. scans every ``(node, feature)`` group in value order for the running sums
-   left of each midpoint threshold (a window over that group's distinct
-   values), tries missing rows on either side, and keeps splits whose children
-   both have hessian ``>= min_child``;
-3. reduces to the best split per node with two small aggregations
-   (the maximum gain, then the lowest feature and threshold among near ties),
-   so only one row per node reaches the driver;
-4. moves rows to their children with a ``CASE`` expression.
+2. adds the running sums left of each midpoint threshold, over value ranges so
+   that no task holds a whole feature, tries missing rows on either side, and
+   keeps splits whose children both have hessian ``>= min_child``;
+3. reduces to the best split per node, so only one row per node reaches the
+   driver;
+4. places rows in their children with a ``CASE`` expression; rows are written
+   once per tree.
 
 Leaves hold ``-G/(H + lambda)``.  A fitted tree is a handful of rows and is
 applied to any DataFrame (batch or stream) as a nested ``CASE`` expression.
@@ -26,13 +25,10 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Near-tie tolerance used before the exact 12-significant-digit comparison.
-_TIE_BAND = 1e-9
-
+from tabularis.operators.stats import running_sums
 
 @dataclass
 class Tree:
@@ -41,6 +37,7 @@ class Tree:
 
     splits: dict[int, tuple[int, float, bool]] = field(default_factory=dict)
     leaves: dict[int, float] = field(default_factory=dict)
+    gains: dict[int, float] = field(default_factory=dict)  # of the splits; not needed to predict
 
     def rows(self) -> list[tuple]:
         out = [(n, f, t, d, None) for n, (f, t, d) in sorted(self.splits.items())]
@@ -79,10 +76,6 @@ def _child(tree_splits: dict, value_of) -> Column:
     return expr
 
 
-def _sig12(x: float) -> float:
-    return float(f"{x:.12g}")
-
-
 class BoostedTrees:
     """``objective``: ``logistic`` (labels in [0, 1], margins start at ``base_margin``)
     or ``squared`` (predictions start at ``base_score``)."""
@@ -125,17 +118,13 @@ class BoostedTrees:
         totals = rows.sparkSession.createDataFrame(
             [(n, float(g), float(h)) for n, (g, h) in nodes.items()], "node int, G double, H double"
         )
-        w = Window.partitionBy("node", "feature").orderBy("value")
         run = (
-            hist.withColumn("gl", F.sum("sg").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("hl", F.sum("sh").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("next", F.lead("value").over(w))
-            .withColumn("gp", F.sum("sg").over(Window.partitionBy("node", "feature")))
-            .withColumn("hp", F.sum("sh").over(Window.partitionBy("node", "feature")))
+            running_sums(hist, ["node", "feature"], ["value"], ["sg", "sh"])
             .where(F.col("next").isNotNull())
             .join(F.broadcast(totals), "node")
         )
-        gm, hm = F.col("G") - F.col("gp"), F.col("H") - F.col("hp")
+        gl, hl = F.col("upto_sg"), F.col("upto_sh")
+        gm, hm = F.col("G") - F.col("all_sg"), F.col("H") - F.col("all_sh")
 
         def gain(gl, hl):
             gr, hr = F.col("G") - gl, F.col("H") - hl
@@ -144,8 +133,8 @@ class BoostedTrees:
 
         cand = run.select(
             "node", "feature", ((F.col("value") + F.col("next")) / F.lit(2.0)).alias("threshold"),
-            gain(F.col("gl") + gm, F.col("hl") + hm).alias("gain_left"),
-            gain(F.col("gl"), F.col("hl")).alias("gain_right"),
+            gain(gl + gm, hl + hm).alias("gain_left"),
+            gain(gl, hl).alias("gain_right"),
         )
         cand = cand.select(
             "node", "feature", "threshold",
@@ -155,45 +144,37 @@ class BoostedTrees:
                 >= F.coalesce(F.col("gain_right"), F.lit(float("-inf"))) * F.lit(1 - 1e-12)  # sums differ in their last digits
             ).alias("default_left"),
         ).where(F.col("gain") > F.lit(0.0))
-        cand = cand.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            best = cand.groupBy("node").agg(F.max("gain").alias("best"))
-            near = cand.join(F.broadcast(best), "node").where(F.col("gain") >= F.col("best") * F.lit(1 - _TIE_BAND))
-            # Few rows per node survive: the near-ties of its best gain.
-            picked = {}
-            for r in near.collect():
-                key = (-_sig12(r["gain"]), r["feature"], r["threshold"])
-                if r["node"] not in picked or key < picked[r["node"]][0]:
-                    picked[r["node"]] = (key, (int(r["feature"]), float(r["threshold"]), bool(r["default_left"])))
-        finally:
-            cand.unpersist()
-        return {n: v for n, (_, v) in picked.items()}
+        # Equal gains differ in their last digits: compare twelve, then take the lowest feature and threshold.
+        rank = F.struct(-F.format_string("%.11e", "gain").cast("double"), "feature", "threshold", "default_left", "gain")
+        best = cand.groupBy("node").agg(F.min(rank).alias("best")).select("node", "best.*")
+        return {r["node"]: (r["feature"], r["threshold"], r["default_left"], r["gain"]) for r in best.collect()}
 
     def fit_tree(self, rows: DataFrame) -> Tree:
         """Grow one tree on rows with ``label, margin`` and the feature arrays."""
         tree = Tree()
         from tabularis.session import materialize
 
-        cur = materialize(self._grad(rows).withColumn("node", F.lit(0)))
+        rows = materialize(self._grad(rows))
+        placed = rows.withColumn("node", F.lit(0))
         try:
             open_nodes = {0}
             for level in range(self.depth + 1):
-                active = cur.where(F.col("node").isin(sorted(open_nodes)))
+                active = placed.where(F.col("node").isin(sorted(open_nodes)))
                 stats = {int(r["node"]): (float(r["G"]), float(r["H"])) for r in
                          active.groupBy("node").agg(F.sum("g").alias("G"), F.sum("h").alias("H")).collect()}
-                splits = self._best_splits(active, stats) if level < self.depth else {}
+                found = self._best_splits(active, stats) if level < self.depth else {}
+                splits = {n: split for n, (*split, _) in found.items()}
                 for n, (g, h) in stats.items():
                     if n not in splits:
                         tree.leaves[n] = -g / (h + self.lam) * self.shrinkage
                 if not splits:
                     break
-                tree.splits.update(splits)
+                tree.splits.update({n: tuple(split) for n, split in splits.items()})
+                tree.gains.update({n: gain for n, (*_, gain) in found.items()})
                 open_nodes = {c for n in splits for c in (2 * n + 1, 2 * n + 2)}
-                nxt = materialize(cur.withColumn("node", _child(splits, self.value_of)))
-                cur.unpersist()
-                cur = nxt
+                placed = placed.withColumn("node", _child(splits, self.value_of))
         finally:
-            cur.unpersist()
+            rows.unpersist()
         return tree
 
     def fit(self, rows: DataFrame) -> list[Tree]:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabularis.session import materialize
+from tabularis.session import materialize, shared_root
 from tabularis.sources.tables import qcol
 
 BUCKETS = 1024
@@ -155,6 +155,30 @@ def exact_quantiles(
     return spark.createDataFrame(out, T.StructType(fields))
 
 
+def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Adds, per group of ``keys`` in ascending ``order`` (unique within a group): ``upto_<s>``, the sum of ``s`` up to
+    and with the row, ``all_<s>``, the group's sum, and ``next``, the following row's first ``order`` column.
+
+    A group may be of any size.  Rows are cut into value ranges, each range is summed on its own and then raised by
+    the sums of the ranges before it, of which there is one row per range."""
+    shared_root(df.sparkSession)
+    ranges = df.repartitionByRange(*keys, *order).withColumn("range", F.spark_partition_id()).checkpoint()
+    groups, first = Window.partitionBy(*keys), order[0]
+    before = groups.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ranges.groupBy(*keys, "range").agg(*[F.sum(s).alias(f"sum_{s}") for s in sums], F.min(F.struct(*order)).alias("start"))
+    ends = ends.select(
+        *keys, "range", F.lead(f"start.{first}").over(groups.orderBy("range")).alias("after"),
+        *[F.coalesce(F.sum(f"sum_{s}").over(before), F.lit(0)).alias(f"before_{s}") for s in sums],
+        *[F.sum(f"sum_{s}").over(groups).alias(f"all_{s}") for s in sums],
+    )
+    inside = Window.partitionBy(*keys, "range").orderBy(*order)
+    upto = inside.rowsBetween(Window.unboundedPreceding, 0)
+    return ranges.join(ends, [*keys, "range"]).select(
+        *df.columns, *[f"all_{s}" for s in sums], F.coalesce(F.lead(first).over(inside), "after").alias("next"),
+        *[(F.col(f"before_{s}") + F.sum(s).over(upto)).alias(f"upto_{s}") for s in sums],
+    )
+
+
 def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(column, median)`` for each of ``cols`` over non-NULL, non-NaN cells."""
     med = exact_quantiles(to_long(df, cols), "column", "value")

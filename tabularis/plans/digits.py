@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -274,6 +274,16 @@ def fit_softmax(spark: SparkSession, tables_dir: str, model_dir: str | None = No
     return pred.select("ordinal", "label", F.col("prediction").cast("int").alias("predicted"))
 
 
+def digit_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many held-out rows of each digit the softmax classifier takes for each digit."""
+    counts = fit_softmax(spark, tables_dir).groupBy("label", "predicted").agg(F.count("*").alias("n"))
+    pairs = spark.range(100).select((F.col("id") / 10).cast("int").alias("label"), (F.col("id") % 10).cast("int").alias("predicted"))
+    rows = F.coalesce("n", F.lit(0)).cast("bigint")
+    return pairs.join(counts, ["label", "predicted"], "left").select(
+        "label", "predicted", rows.alias("rows"), F.sum(rows).over(Window.partitionBy("label")).alias("label_rows")
+    )
+
+
 def digit_mlp_network() -> DenseNetwork:
     return DenseNetwork([N_PIXELS, 100, 30, 10], hidden="sigmoid", output="softmax")
 

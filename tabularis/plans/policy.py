@@ -177,6 +177,32 @@ ONE_HOT_TRAIN_FITTED_SQL = _one_hot_sql(
 ONE_HOT_SELF_FITTED_SQL = _one_hot_sql("policy_test", _DISTINCT_TEST, 3, 6, "_oh_")
 
 
+def policy_level_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per encoded column, how many distinct test policies have a level that training never had."""
+    train = _policy(spark, tables_dir)
+    found = lv.collect_levels(train, feature_columns(train), "id", list_below=20)
+    levels = {c: values for c, (n, values) in found.items() if 3 <= n <= 19}
+    test = _distinct(spark, tables_dir, "policy_test")
+
+    def unseen(c):
+        cell = stats.clean(F.col(c))
+        return F.when(cell.isNull(), F.lit(None not in levels[c])).otherwise(~cell.isin([v for v in levels[c] if v is not None]))
+
+    counts = test.agg(F.count("*").alias("n"), *[F.count_if(unseen(c)).alias(c) for c in levels])
+    rows = [F.struct(F.lit(c).alias("column"), F.col(c).alias("unseen_rows"), F.try_divide(F.col(c), "n").alias("unseen_share")) for c in levels]
+    if not rows:
+        return spark.createDataFrame([], "column string, unseen_rows bigint, unseen_share double")
+    return counts.select(F.inline(F.array(*rows)))
+
+
+POLICY_LEVEL_DRIFT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, count(*) FILTER (unseen) AS unseen_rows, count(*) FILTER (unseen) / nullif(count(*), 0) AS unseen_share "
+    f"FROM (SELECT COALESCE({_x(c)}, 'infinity') NOT IN (SELECT COALESCE({_x(c)}, 'infinity') FROM policy_train) AS unseen FROM {_DISTINCT_TEST}) "
+    f"HAVING (SELECT count(DISTINCT COALESCE({_x(c)}, 'infinity')) FROM policy_train) BETWEEN 3 AND 19"
+    for c in FEATURE_NAMES
+)
+
+
 # -------------------------------------------------------------- pipelines
 
 
@@ -318,6 +344,20 @@ COLUMN_STATS_SQL = " UNION ALL ".join(
 )
 
 
+def feature_claim_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each feature alone ranks policies with a claim above the others."""
+    df = feat.distinct_rows(_policy(spark, tables_dir).where(F.col("target").isin(0, 1)))
+    return metrics.single_column_auc(df, feature_columns(df), "target")
+
+
+FEATURE_CLAIM_AUC_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column, CAST(COALESCE(sum(p), 0) AS BIGINT) AS claims, CAST(COALESCE(sum(q), 0) AS BIGINT) AS others, "
+    f"sum(p * (below - q / 2)) / nullif(sum(p) * sum(q), 0) AS auc FROM (SELECT p, q, sum(q) OVER (ORDER BY v) AS below FROM "
+    f"(SELECT {_x(c)} AS v, sum(target) AS p, sum(1 - target) AS q FROM {_DISTINCT_TRAIN} WHERE target IN (0, 1) AND {_x(c)} IS NOT NULL GROUP BY 1))"
+    for c in FEATURE_NAMES
+)
+
+
 def approx_column_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median of every feature from mergeable sketches (rank error 1e-4 n)."""
     df = _distinct(spark, tables_dir)
