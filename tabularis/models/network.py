@@ -315,7 +315,7 @@ class TrainConfig:
     dtype: str = "float64"  # numbers that epoch mode computes gradients with and moves; sums and updates are float64
 
 
-_PARTIAL = T.StructType(
+PARTIAL = T.StructType(
     [
         T.StructField("first", T.LongType()),
         T.StructField("rows", T.LongType()),
@@ -359,12 +359,12 @@ def as_binary_features(df: DataFrame, features: str = "features") -> DataFrame:
     return df.mapInArrow(run, T.StructType(fields))
 
 
-def _partial_batch(first, rows, loss, sq, ab, hit, vec) -> pa.RecordBatch:
+def partial_batch(first, rows, loss, sq, ab, hit, vec) -> pa.RecordBatch:
     """One partial result; the vector travels as raw bytes."""
     return pa.RecordBatch.from_arrays(
         [pa.array([first], pa.int64()), pa.array([rows], pa.int64()), pa.array([loss]), pa.array([sq]),
          pa.array([ab]), pa.array([hit]), pa.array([vec.tobytes()], pa.binary())],
-        names=[f.name for f in _PARTIAL.fields],
+        names=[f.name for f in PARTIAL.fields],
     )
 
 
@@ -414,11 +414,11 @@ class NetworkTrainer:
                 rows += n
                 first = int(pos.min()) if first is None else min(first, int(pos.min()))
             if first is not None:
-                yield _partial_batch(first, rows, loss, 0.0, 0.0, 0.0, grad)
+                yield partial_batch(first, rows, loss, 0.0, 0.0, 0.0, grad)
 
-        part = data.where((F.col("pos") >= F.lit(lo)) & (F.col("pos") < F.lit(hi))).mapInArrow(run, _PARTIAL)
+        part = data.where((F.col("pos") >= F.lit(lo)) & (F.col("pos") < F.lit(hi))).mapInArrow(run, PARTIAL)
         try:
-            stats, grad = _reduce(part, theta.size, data.rdd.getNumPartitions())
+            stats, grad = sum_partials(part, theta.size, data.rdd.getNumPartitions())
         finally:
             _release(payload)
         return stats["loss"], grad, stats["rows"]
@@ -476,10 +476,10 @@ class NetworkTrainer:
                 n += b.num_rows
                 first = b.column("pos")[0].as_py() if first is None else first
             if n:
-                yield _partial_batch(first, n, *sums, grad)
+                yield partial_batch(first, n, *sums, grad)
 
         try:
-            return _reduce(rows.mapInArrow(run, _PARTIAL), theta.size, tasks, self.config.dtype)
+            return sum_partials(rows.mapInArrow(run, PARTIAL), theta.size, tasks, self.config.dtype)
         finally:
             _release(payload)
 
@@ -578,10 +578,10 @@ class NetworkTrainer:
                     continue
                 g = g / n if cfg.reduction == "mean" else g
                 th = opt.step(th, g)
-            yield _partial_batch(int(pos[0]), len(y), *sums, opt.packed(th) * len(y))
+            yield partial_batch(int(pos[0]), len(y), *sums, opt.packed(th) * len(y))
 
         try:
-            stats, total = _reduce(shards.mapInArrow(run, _PARTIAL), state.size, n_shards)
+            stats, total = sum_partials(shards.mapInArrow(run, PARTIAL), state.size, n_shards)
         finally:
             _release(payload)
         return stats, total / stats["rows"] if stats["rows"] else state
@@ -635,10 +635,10 @@ class NetworkTrainer:
                 p0 = int(b.column("pos").to_numpy().min())
                 first = p0 if first is None else min(first, p0)
             if rows:
-                yield _partial_batch(first, rows, tot[0], tot[1], tot[2], tot[3], np.zeros(0))
+                yield partial_batch(first, rows, tot[0], tot[1], tot[2], tot[3], np.zeros(0))
 
         try:
-            return _reduce(data.mapInArrow(run, _PARTIAL), 0, 1)[0]
+            return sum_partials(data.mapInArrow(run, PARTIAL), 0, 1)[0]
         finally:
             _release(payload)
 
@@ -649,7 +649,7 @@ DIRECT_REDUCE = 8_000_000
 CHUNK = 1 << 16
 
 
-def _reduce(part: DataFrame, size: int, n_parts: int, dtype: str = "float64") -> tuple[dict, np.ndarray]:
+def sum_partials(part: DataFrame, size: int, n_parts: int, dtype: str = "float64") -> tuple[dict, np.ndarray]:
     """The partial results' sums and summed vector, added in a fixed order (by first position)."""
     if n_parts * size <= DIRECT_REDUCE:
         meta = collect_partials(part, dtype)

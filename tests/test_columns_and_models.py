@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabularis.models import network
 from tabularis.models.boosting import BoostedTrees
 from tabularis.models.optim import make_optimizer
 from tabularis.operators import metrics, stats
@@ -96,3 +97,14 @@ def test_features_of_zeros_keep_their_first_weights(spark):
     moved = np.flatnonzero((net.unpack(theta)[0] != before).any(axis=1))
     assert moved.tolist() == [5, 70] and errors[-1] < errors[0]
     assert errors[-1] == pytest.approx(((net.predict(theta, x) - x[:, 5] * 3) ** 2).sum(), rel=1e-3)
+
+
+def test_field_aware_shards_are_averaged_alike_on_executors_and_driver(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    rows = [(i, float(a + 2 * b), [(0, a, 1.0), (1, 4 + b, 1.0)]) for i, (a, b) in enumerate(rng.integers(0, 4, (60, 2)).tolist())]
+    df = spark.createDataFrame(rows, "line_no bigint, label double, tokens array<struct<field:int,index:int,value:double>>")
+    errors = []
+    _, direct = text.train_ffm(spark, df, 4, on_epoch=lambda e, r, th: errors.append(r), rows_per_shard=20)
+    monkeypatch.setattr(network, "DIRECT_REDUCE", 0)
+    _, summed = text.train_ffm(spark, df, 4, rows_per_shard=20)
+    assert np.allclose(direct, summed) and errors[-1] < errors[0]
