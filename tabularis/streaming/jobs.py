@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,7 +47,9 @@ def upsert_state(spark: SparkSession, table_path: str, key: str, schema: T.Struc
     """The current state of an upsert table: per key, the row of the newest batch."""
     try:
         raw = spark.read.parquet(table_path)
-    except Exception:  # nothing committed yet
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder yet, or an empty one
+            raise
         return spark.createDataFrame([], schema)
     cols = [f.name for f in schema.fields if f.name != key]
     latest = raw.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))

@@ -3,6 +3,8 @@
 import tempfile
 
 import pandas as pd
+import pytest
+from pyspark.sql import types as T
 
 from tabularis.streaming import jobs
 
@@ -35,3 +37,13 @@ def test_score_stream_upserts(spark, odd):
     assert len(state) == len(want) == state.id.nunique()
     merged = pd.merge(state, want, on="id")
     assert (merged.target_x - merged.target_y).abs().max() < 1e-12
+
+
+def test_state_before_the_first_batch_is_empty(spark, tmp_path):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("target", T.DoubleType())])
+    (tmp_path / "made").mkdir()
+    for folder in ("made", "missing"):
+        assert jobs.upsert_state(spark, str(tmp_path / folder), "id", schema).count() == 0
+    (tmp_path / "made" / "part-0.parquet").write_bytes(b"no table")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        jobs.upsert_state(spark, str(tmp_path / "made"), "id", schema).count()
