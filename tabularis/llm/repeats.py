@@ -4,8 +4,9 @@ Lines are the units; a long line is cut further before each word whose hash is t
 smallest of its neighbours', so a passage is cut the same way in the middle of any
 line.  Units are compared in lower case without punctuation.  The digests are
 grouped over the corpus, and the occurrence that comes first by document id and
-place stays.  Later ones go, if together with their neighbours they copy at least
-``MIN_WORDS`` words of one earlier document.
+place stays.  Later ones go, if together with their neighbours they make a run of at
+least ``MIN_WORDS`` repeated words.  The units of a run may have occurred first in
+different documents: parts of a copied passage are often older than the passage.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from tabularis.sources.tables import read_table
 
 NEIGHBOURS = 4  # words on either side that a cut must be smaller than
 MIN_WORDS = 20
-UNITS = "doc_id bigint, unit int, start int, end int, words int, digest bigint, digest2 bigint"
+UNITS = "doc_id bigint, copy int, unit int, start int, end int, words int, digest bigint, digest2 bigint"
 
 
 def units_of(texts: list[str | None]) -> dict[str, np.ndarray]:
@@ -62,29 +63,39 @@ def units_of(texts: list[str | None]) -> dict[str, np.ndarray]:
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, texts = batch.column("doc_id"), batch.column("text").to_pylist()
+        ids, texts = batch.select(["doc_id", "copy"]), batch.column("text").to_pylist()
         for a, b in pieces(texts):
             found = units_of(texts[a:b])
-            columns = [ids.slice(a, b - a).take(pa.array(found.pop("text")))]
+            columns = ids.slice(a, b - a).take(pa.array(found.pop("text"))).columns
             columns += [pa.array(x.astype(np.int64) if x.dtype == U64 else x.astype(np.int32)) for x in found.values()]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *found])
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "copy", *found])
+
+
+def _spans(docs: DataFrame) -> DataFrame:
+    """The passages of ``repeated_spans``, with ``copy``, a hash that tells texts under one id apart."""
+    ship_package(docs.sparkSession)
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("copy"), "text")
+    units = docs.mapInArrow(_units, UNITS)
+    place = F.struct("doc_id", "copy", "unit")
+    first = units.groupBy("digest", "digest2").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    later = units.join(first.filter("n > 1").drop("n"), ["digest", "digest2"]).filter(~place.eqNullSafe(F.col("first")))
+    later = later.select("doc_id", "copy", "unit", "start", "end", "words", F.col("first.doc_id").alias("first_doc_id"))
+    order = Window.partitionBy("doc_id", "copy").orderBy("unit")
+    later = later.withColumn("before", F.lag("unit").over(order)).filter("before is null or before < unit")  # repeated rows count once
+    runs = later.withColumn("run", F.col("unit") - F.row_number().over(order)).groupBy("doc_id", "copy", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
+        F.min_by("first_doc_id", "unit").alias("first_doc_id"), F.array_sort(F.collect_set("first_doc_id")).alias("first_doc_ids"),
+    )
+    return runs.filter(F.col("words") >= MIN_WORDS).drop("run")
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Passages to remove: doc_id, start, end (code points, end exclusive), words, and first_doc_id, which keeps them.
+    """Passages to remove: doc_id, start, end (code points, end exclusive), words, first_doc_id and first_doc_ids.
 
-    Null and empty texts have none.  Rows with equal id and text count as one document; a null id comes first.
+    ``first_doc_ids`` are the documents that keep the passage's units, ``first_doc_id`` the one that keeps its
+    first.  Null and empty texts have none.  Rows with equal id and text count as one document; a null id comes first.
     """
-    ship_package(docs.sparkSession)
-    units = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(_units, UNITS)
-    first = units.groupBy("digest", "digest2").agg(F.min(F.struct("doc_id", "unit")).alias("first"), F.count("*").alias("n"))
-    later = units.join(first.filter("n > 1").drop("n"), ["digest", "digest2"])
-    later = later.filter(~F.struct("doc_id", "unit").eqNullSafe(F.col("first")))
-    later = later.select("doc_id", "unit", "start", "end", "words", F.col("first.doc_id").alias("first_doc_id")).distinct()
-    order = Window.partitionBy("doc_id", "first_doc_id").orderBy("unit")
-    runs = later.withColumn("run", F.col("unit") - F.row_number().over(order))
-    runs = runs.groupBy("doc_id", "first_doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
-    return runs.filter(F.col("words") >= MIN_WORDS).select("doc_id", "start", "end", "words", "first_doc_id")
+    return _spans(docs).drop("copy")
 
 
 def kept_parts(docs: DataFrame) -> DataFrame:
@@ -92,8 +103,8 @@ def kept_parts(docs: DataFrame) -> DataFrame:
 
     Documents with nothing to remove have one part; null texts have a null there.
     """
-    spans = repeated_spans(docs).groupBy(F.col("doc_id").alias("of")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("gone"))
-    rows = docs.join(spans, F.col("doc_id").cast("bigint").eqNullSafe(F.col("of")), "left")
+    spans = _spans(docs).groupBy(F.col("doc_id").alias("of"), F.col("copy").alias("of_copy")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("gone"))
+    rows = docs.join(spans, docs["doc_id"].cast("bigint").eqNullSafe(F.col("of")) & (F.hash(docs["text"]) == F.col("of_copy")), "left")
     gone = F.coalesce("gone", F.array().cast("array<struct<start:int,end:int>>"))
     ends = F.concat(F.array(F.lit(0)), gone["end"])
     starts = F.concat(gone["start"], F.array(F.length("text")))

@@ -56,6 +56,19 @@ def test_later_copies_of_a_passage_are_removed(docs):
     assert parts[5][0]["text"] == texts[5]
 
 
+def test_a_passage_with_older_parts_is_removed_whole(spark):
+    lines = [" ".join(prose(400 + i, 8)) for i in range(8)]
+    passage = "\n".join(lines)
+    texts = [(i, " ".join(prose(500 + i, 60)) + "\n" + lines[2 * i + 1]) for i in range(4)]  # every second line is older
+    texts += [(10, passage), (11, " ".join(prose(510, 60)) + "\n" + passage), (None, passage), (None, " ".join(prose(511, 60)))]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    (got,) = repeats.repeated_spans(docs.filter("doc_id is not null")).filter("doc_id = 11").collect()
+    assert texts[5][1][got["start"] : got["end"]] == passage and got["words"] == 64
+    assert (got["first_doc_id"], got["first_doc_ids"]) == (10, [0, 1, 2, 3, 10])
+    parts = {r["text"]: [p["text"] for p in r["parts"]] for r in repeats.kept_parts(docs).filter("doc_id is null").collect()}
+    assert parts == {t: [t] for i, t in texts if i is None}
+
+
 def test_mix_meets_its_targets(docs):
     rows = mixing.budgets(docs).collect()
     assert len(rows) == docs.count()
