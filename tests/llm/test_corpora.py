@@ -38,6 +38,16 @@ def test_near_copies_share_a_class(docs):
     assert kept == [*range(11), *range(50, 55), 62, 64]
 
 
+def test_links_that_no_first_text_carries(spark):
+    words, versions = prose(2, 700), []
+    for i in range(12):  # each version drops 25 words in front and adds 25: only neighbours are near copies
+        versions.append(" ".join(words[25 * i : 25 * i + 200]))
+    docs = spark.createDataFrame([*enumerate(versions), (50, " ".join(prose(3, 200)))], "doc_id bigint, text string")
+    groups = spark.createDataFrame([(0, 7, i, 0) for i in [*range(12), 50]], "sketch int, key bigint, rep bigint, first bigint")
+    got = {r["node"]: r["component"] for r in near.joined(docs, groups).collect()}
+    assert got == {i: 0 for i in range(1, 12)}
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(100, 160)] + [(1, 2)]
     got = {r["node"]: r["component"] for r in near.components(spark.createDataFrame(chain, "a bigint, b bigint")).collect()}
