@@ -48,6 +48,26 @@ def test_links_that_no_first_text_carries(spark):
     assert got == {i: 0 for i in range(1, 12)}
 
 
+def test_alignment_of_repetitive_texts():
+    lines = " ".join(prose(4, 8) * 30)
+    a, b, c = (near.Compared([lines + " " + " ".join(prose(k, 9))]).hashes for k in (5, 6, 7))
+    assert near.alignment(a, b) >= 240 / 249 and near.alignment(a, np.concatenate([c[100:], c[:100]])) >= near.SIMILAR
+    assert near.alignment(a, np.random.default_rng(0).permutation(a)) < near.SIMILAR
+
+
+def test_common_words_against_the_full_table():
+    rng = np.random.default_rng(8)
+    for _ in range(50):
+        a, b = (rng.integers(0, 6, rng.integers(5, 90)).astype(np.uint64) for _ in range(2))
+        row = [0] * (len(b) + 1)
+        for x in a:
+            new = [0]
+            for k, y in enumerate(b):
+                new.append(row[k] + 1 if x == y else max(new[-1], row[k + 1]))
+            row = new
+        assert near.common_words(a, b) == row[-1] >= near._anchored(a, b)
+
+
 def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(100, 160)] + [(1, 2)]
     got = {r["node"]: r["component"] for r in near.components(spark.createDataFrame(chain, "a bigint, b bigint")).collect()}
