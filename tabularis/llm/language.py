@@ -7,7 +7,8 @@ cross-entropy per letter; as the models see one word at a time, each distinct
 word of a run of texts is scored once.
 
 The models learn from a bounded sample: ``SAMPLE`` labelled documents a language,
-those with the smallest hashed ids, and at most ``MAX_LANGUAGES`` languages.
+those with the smallest hashed ids.  Every labelled language has a model; each
+``TOGETHER`` languages share arrays, as most n-grams are unknown to most languages.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabularis.llm.tables import saved
 from tabularis.llm.textarrays import PIECE_CHARS, U64, Words, code_points, lower_letters, mix, pieces, powers, symbol_values
 from tabularis.session import ship_package
 from tabularis.sources.tables import read_table
 
 ORDER = 4
 SAMPLE = 300
-MAX_LANGUAGES = 64
+TOGETHER = 16
 DISCOUNT = 0.75
 ALPHABET = 1000  # an unseen letter is one of so many
 EVIDENCE = 40  # letters that the score is based on, at most
@@ -179,17 +181,31 @@ class Models:
         return best, score, accepted
 
 
+class ManyModels(Models):
+    """The models of several groups of languages as one."""
+
+    def __init__(self, groups: list[Models]):
+        self.groups = groups
+        self.langs = [lang for g in groups for lang in g.langs]
+        self.usual = np.concatenate([np.zeros(0), *[g.usual for g in groups]])
+
+    def bits(self, spelling: Spelling) -> np.ndarray:
+        return np.hstack([g.bits(spelling) for g in self.groups])
+
+
 def fit(docs: DataFrame) -> Models:
     """Learn from the rows of ``docs`` with a text and a ``lang``; see the module for the sample's bound."""
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang")).filter("text is not null and lang is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    size = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
     ids = docs.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE)
-    ids = ids.join(F.broadcast(size), "lang", "left_semi").select("doc_id", "lang").distinct()
+    ids = ids.select("doc_id", "lang").distinct()
     sample = docs.join(F.broadcast(ids), ["doc_id", "lang"], "left_semi").select("text", "lang")
     counts = sample.mapInArrow(_count, "lang string, size int, gram bigint, context bigint, shorter bigint, n bigint")
-    return Models(counts.groupBy("lang", "size", "gram", "context", "shorter").agg(F.sum("n").alias("n")).toPandas())
+    counts = saved(counts.groupBy("lang", "size", "gram", "context", "shorter").agg(F.sum("n").alias("n")), "letters")
+    langs = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
+    groups = [langs[i : i + TOGETHER] for i in range(0, len(langs), TOGETHER)]
+    return ManyModels([Models(counts.filter(F.col("lang").isin(g)).toPandas()) for g in groups])
 
 
 def _predict(shared) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -27,7 +27,6 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED = 50  # percent of words in repeated three-word windows
 COMMON_WORDS = 50  # per language
-MAX_LANGUAGES = 64  # the most frequent ones get references
 CLASS_LIMIT, WORD_LIMIT, SPREAD = 0.17, 0.35, 1.0
 
 
@@ -123,8 +122,8 @@ def _usage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per language: mean class histogram, the hashes of its common words in order, and their mean shares.
 
-    Every document with a language and ``MIN_WORDS`` words counts once, whatever its length.  The result is
-    bounded by ``MAX_LANGUAGES`` times ``COMMON_WORDS`` rows.
+    Every document with a language and ``MIN_WORDS`` words counts once, whatever its length.  Every labelled
+    language has a reference of fewer than 60 rows, so thousands of them are still small.
     """
     ship_package(docs.sparkSession)
     usage = docs.select("text", F.col("lang").cast("string").alias("lang")).mapInArrow(_usage, "lang string, key bigint, share double")
@@ -132,9 +131,11 @@ def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarr
     best = Window.partitionBy("lang", F.col("key") < 0).orderBy(F.desc("share"), "key")
     rows = usage.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= COMMON_WORDS).collect()
     size = {r["lang"]: r["share"] for r in rows if r["key"] == -100}
+    usual = {lang: {} for lang in sorted(size, key=lambda x: (-size[x], x))}
+    for r in rows:
+        usual[r["lang"]][r["key"]] = r["share"] / size[r["lang"]]
     out = {}
-    for lang in sorted(size, key=lambda x: (-size[x], x))[:MAX_LANGUAGES]:
-        mine = {r["key"]: r["share"] / size[lang] for r in rows if r["lang"] == lang}
+    for lang, mine in usual.items():
         words = np.array(sorted(k for k in mine if k >= 0), np.int64)
         out[lang] = (np.array([mine.get(-1 - i, 0.0) for i in range(len(CLASSES))]), words, np.array([mine[k] for k in words.tolist()]))
     return out

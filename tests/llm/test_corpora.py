@@ -112,6 +112,18 @@ def test_mix_meets_its_targets(docs):
     assert mixing.mix(docs).columns == docs.columns
 
 
+def test_every_labelled_language_counts(spark):
+    rows = []
+    for k in range(70):  # made-up languages, each with letters and words of its own; the last is the rarest
+        letters = [chr(0x4E00 + 20 * k + j) for j in range(20)]
+        words = ["".join(np.random.default_rng([k, j]).choice(letters, 4)) for j in range(60)]
+        rows += [(10 * k + j, " ".join(np.random.default_rng([k, j, 1]).choice(words, 400)), f"l{k:02}") for j in range(3 if k < 69 else 2)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").coalesce(2)
+    assert len(quality.language_references(docs)) == 70
+    got = {r["doc_id"]: r["lang_pred"] for r in language.identify(docs, F.col("doc_id") % 10 == 1).collect()}
+    assert got == {i: lang for i, _, lang in rows}
+
+
 def test_url_rules_and_learnt_templates(spark):
     rows = [(i, f"https://a.example.com/en/{i}") for i in range(50)] + [(50 + i, f"http://x.com/de/{i}") for i in range(50)]
     rows += [(200, "HTTP://WWW.Example.com/en/1?q"), (201, "https://b.org/en/7"), (202, "https://b.org/de/7"), (203, None), (204, "no url"), (205, "ftp://x.com")]
