@@ -86,6 +86,17 @@ def test_linked_credentials_are_reported_only_together(spark):
     assert (clean[1], clean[3], clean[4]) == (texts[1], None, "[SECRET]'")
 
 
+def test_names_on_what_holds_the_article():
+    text = "<article class='post comments-open'><p>own text<div class='comments'><article class='comment'>no</article></div></article>"
+    for page in (
+        f"<html class='has-footer'><body class='no-sidebar'>{text}</body></html>",
+        f"<main id='share'><div class='no-sidebar'><div>menu</div>{text}</div></main>",
+        f"<form id='all'><div class='with-menu'>{text}</div></form><div class='footer'>no</div>",
+    ):
+        assert html.blocks_of(page) == (["own text"], True)
+    assert html.blocks_of("<body class='no-sidebar'><p>loose text</body>") == (["loose text"], False)
+
+
 def test_main_text_with_and_without_an_article(spark):
     menu = "<nav>a b</nav><div class='cookie-notice'>we use cookies</div>"
     note = "<p>All pages of this site carry this very same long line.</p>"
