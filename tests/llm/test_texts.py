@@ -108,3 +108,13 @@ def test_main_text_with_and_without_an_article(spark):
     ]
     got = {r["page_id"]: r["text"] for r in html.main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
     assert got == {1: "A & B\none two three\nfour", 2: "first own text", 3: "second own text", 4: ""}
+
+
+def test_only_what_recurs_across_a_host_is_template_text(spark):
+    note, quote = "All pages of this site carry this very same long line.", "a saying of nine words that two pages both quote"
+    own = {i: f"page {i} has a text of its own" for i in range(10)}
+    pages = [(i, f"http://h/{i}", f"<p>{note}<p>{own[i]}" + (f"<p>{quote}" if i < 2 else "")) for i in own]
+    pages += [(20, "http://h/again", pages[5][2]), (30, "http://one/a", f"<p>{quote}"), (31, "http://one/b", f"<p>{quote}")]
+    pages += [(40, None, f"<p>{quote}<p>x"), (41, None, f"<p>{quote}<p>y")]
+    got = {r["page_id"]: r["text"] for r in html.main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: own[i] + (f"\n{quote}" if i < 2 else "") for i in own} | {20: own[5], 30: quote, 31: quote, 40: f"{quote}\nx", 41: f"{quote}\ny"}
