@@ -10,7 +10,9 @@ reproducible to the last bit.
 Three training modes:
 
 * ``steps``: one job per update over a batch of rows chosen by position (the
-  cyclic cursor or the full table).  Exact, resumable from checkpoints.
+  cyclic cursor or the full table).  Exact, resumable from checkpoints.  The rows
+  lie in cached blocks of a quarter of a batch, and a job runs on the blocks that
+  hold its batch only, so a step's time does not depend on the table.
 * ``epochs``: one job and one update per epoch, with the gradient of all rows.
 * ``local``: one job per epoch.  Each shard (rows hashed by key, sorted by
   position) runs mini-batches on its own copy of the parameters and optimiser
@@ -22,12 +24,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -261,7 +265,7 @@ class DenseNetwork:
         """Add the network output to every row (no dropout).  ``sigmoid`` and
         ``linear`` outputs give a double column ``out``; ``softmax`` gives an
         ``array<double>`` of probabilities, plus ``label`` (argmax, lowest on ties)."""
-        payload = _ship(df, theta)
+        payload = _ship(df.sparkSession, theta)
         net = self
 
         def run(x):
@@ -285,12 +289,12 @@ class DenseNetwork:
 BROADCAST_PARAMS = 200_000
 
 
-def _ship(df: DataFrame, theta: np.ndarray):
+def _ship(spark: SparkSession, theta: np.ndarray):
     from tabularis.session import ship_package
 
-    ship_package(df.sparkSession)
+    ship_package(spark)
     if theta.size > BROADCAST_PARAMS:
-        return df.sparkSession.sparkContext.broadcast(theta)
+        return spark.sparkContext.broadcast(theta)
     return theta
 
 
@@ -377,6 +381,67 @@ def collect_partials(part: DataFrame, dtype: str = "float64") -> list[dict]:
     return sorted(rows, key=lambda r: r["first"])
 
 
+BLOCK_ROWS = 50_000
+TASKS_A_BATCH = 4
+
+
+class Rows(NamedTuple):
+    """Training rows as arrays, ordered by position."""
+
+    pos: np.ndarray
+    key: np.ndarray
+    y: np.ndarray
+    x: np.ndarray
+
+
+class Blocks:
+    """Training rows in cached blocks: partition i holds the positions from ``i * size`` to below ``(i + 1) * size``.
+
+    Jobs that follow each other thousands of times need no query plan this way, and none runs on partitions without
+    rows for it.  The blocks depend on positions only, so sums are equal in every run, and a lost block is made anew.
+    """
+
+    def __init__(self, rows: DataFrame, n_rows: int, size: int, dtype: str = "float64"):
+        self.size, self.n_rows = size, n_rows
+
+        def cut(part):
+            while some := list(islice(part, 10_000)):
+                pos = np.array([r["pos"] for r in some])
+                x = np.frombuffer(b"".join(r["features"] for r in some)).reshape(len(some), -1).astype(dtype)
+                label = np.array([r["label"] for r in some], np.float64)
+                every = Rows(pos, np.array([r["key"] for r in some]), label, x)
+                for block in np.unique(pos // size).tolist():
+                    yield block, Rows(*[c[pos // size == block] for c in every])
+
+        def merge(part):
+            found = [rows for _, rows in part]
+            if found:
+                every = Rows(*map(np.concatenate, zip(*found)))
+                yield Rows(*[c[np.argsort(every.pos, kind="stable")] for c in every])
+
+        pieces = rows.select("pos", "key", "label", "features").rdd.mapPartitions(cut)
+        self.rdd = pieces.partitionBy(max(1, -(-n_rows // size)), int).mapPartitions(merge, preservesPartitioning=True)
+        self.rdd.persist(StorageLevel.MEMORY_AND_DISK)
+        self.spark = rows.sparkSession
+
+    def each(self, theta: np.ndarray, run: Callable[[np.ndarray, Rows], tuple], lo: int = 0, hi: int | None = None) -> list[tuple]:
+        """``run(theta, rows)`` of each block with positions from ``lo`` to below ``hi``, in order."""
+        last = (self.n_rows if hi is None else hi) - 1
+        payload = _ship(self.spark, theta)
+
+        def work(part):
+            th = payload.value if hasattr(payload, "value") else payload
+            return [run(th, rows) for rows in part]
+
+        try:
+            return self.spark.sparkContext.runJob(self.rdd, work, list(range(lo // self.size, last // self.size + 1)))
+        finally:
+            _release(payload)
+
+    def release(self) -> None:
+        self.rdd.unpersist()
+
+
 class NetworkTrainer:
     """Train a ``DenseNetwork`` on a DataFrame ``(pos, key, label, features)``.
 
@@ -392,36 +457,16 @@ class NetworkTrainer:
         return make_optimizer(self.config.optimizer, rate=self.config.rate, **self.config.optimizer_args)
 
     # ---------------------------------------------------- step mode
-    def gradient(self, data: DataFrame, theta: np.ndarray, lo: int, hi: int, step: int):
-        """Summed loss and gradient over rows with ``lo <= pos < hi``."""
+    def batch_gradient(self, blocks: Blocks, theta: np.ndarray, lo: int, hi: int, step: int) -> tuple[float, np.ndarray, int]:
+        """Summed loss, summed gradient and number of rows over ``lo <= pos < hi``."""
         net, seed = self.net, self.config.seed
-        payload = _ship(data, theta)
 
-        def run(batches):
-            th = payload.value if hasattr(payload, "value") else payload
-            first, rows, loss = None, 0, 0.0
-            grad = np.zeros(th.size)
-            for b in batches:
-                if b.num_rows == 0:
-                    continue
-                pos = b.column("pos").to_numpy()
-                x = _features_of(b, "features")
-                y = b.column("label").to_numpy(zero_copy_only=False).astype(np.float64)
-                masks = net.masks(b.column("key").to_numpy(), seed, step)
-                l, g, n = net.loss_grad(th, x, y, masks)
-                loss += l
-                grad += g
-                rows += n
-                first = int(pos.min()) if first is None else min(first, int(pos.min()))
-            if first is not None:
-                yield partial_batch(first, rows, loss, 0.0, 0.0, 0.0, grad)
-
-        part = data.where((F.col("pos") >= F.lit(lo)) & (F.col("pos") < F.lit(hi))).mapInArrow(run, PARTIAL)
-        try:
-            stats, grad = sum_partials(part, theta.size, data.rdd.getNumPartitions())
-        finally:
-            _release(payload)
-        return stats["loss"], grad, stats["rows"]
+        def run(th, rows: Rows):
+            some = (rows.pos >= lo) & (rows.pos < hi)
+            return net.loss_grad(th, rows.x[some], rows.y[some], net.masks(rows.key[some], seed, step))
+
+        losses, grads, counts = zip(*blocks.each(theta, run, lo, hi))
+        return sum(losses), sum(grads), sum(counts)
 
     # --------------------------------------------------- epoch mode
     def train_epochs(
@@ -441,13 +486,16 @@ class NetworkTrainer:
 
         if any(k < 1.0 for k in self.net.keep):
             raise ValueError("dropout needs training by steps or local epochs")
-        tasks = max(1, -(-data.count() // rows_per_task))
+        n_rows = data.count()
+        tasks = max(1, -(-n_rows // rows_per_task))
         rows = materialize(as_binary_features(data.repartition(tasks, "key").sortWithinPartitions("pos")))
         opt = self.optimizer()
         theta = np.array(theta0, dtype=np.float64)
+        # few gradients come straight to the driver; many are summed on the executors first
+        blocks = Blocks(rows, n_rows, rows_per_task, self.config.dtype) if tasks * theta.size <= DIRECT_REDUCE else None
         try:
             for e in range(epochs):
-                stats, grad = self._full_pass(rows, theta, tasks)
+                stats, grad = self._block_pass(blocks, theta) if blocks else self._full_pass(rows, theta, tasks)
                 if e > 0 and on_epoch:
                     on_epoch(e, stats, theta)
                 if self.config.reduction == "mean":
@@ -457,11 +505,19 @@ class NetworkTrainer:
                 on_epoch(epochs, self.evaluate(rows, theta), theta)
         finally:
             rows.unpersist()
+            if blocks:
+                blocks.release()
         return theta
 
+    def _block_pass(self, blocks: Blocks, theta: np.ndarray) -> tuple[dict, np.ndarray]:
+        """As ``_full_pass``, over cached blocks."""
+        net = self.net
+        sums, grads = zip(*blocks.each(theta.astype(self.config.dtype), lambda th, rows: net.measured_gradient(th, rows.x, rows.y)))
+        return dict(zip(("loss", "sq", "ab", "hit"), map(float, sum(sums)))) | {"rows": blocks.n_rows}, sum(g.astype(np.float64) for g in grads)
+
     def _full_pass(self, rows: DataFrame, theta: np.ndarray, tasks: int) -> tuple[dict, np.ndarray]:
         """Evaluation sums and summed gradient over all rows."""
-        net, payload = self.net, _ship(rows, theta.astype(self.config.dtype))
+        net, payload = self.net, _ship(rows.sparkSession, theta.astype(self.config.dtype))
 
         def run(batches):
             th = payload.value if hasattr(payload, "value") else payload
@@ -516,13 +572,11 @@ class NetworkTrainer:
                 losses = arrays.get("losses", np.zeros(0))
                 sums = arrays.get("loss_sums", np.zeros(len(losses)))
                 history = [(i, float(v), float(t)) for i, (v, t) in enumerate(zip(losses, sums))]
-        from tabularis.session import materialize
-
-        cached = materialize(as_binary_features(data))
+        blocks = Blocks(as_binary_features(data), n_rows, -(-self.config.batch // TASKS_A_BATCH) if cyclic else BLOCK_ROWS)
         try:
             for k in range(start, steps):
                 lo, hi = batch_bounds(n_rows, self.config.batch, k) if cyclic else (0, n_rows)
-                loss, grad, n = self.gradient(cached, theta, lo, hi, k)
+                loss, grad, n = self.batch_gradient(blocks, theta, lo, hi, k)
                 mean_loss = loss / max(n, 1)
                 g = grad / max(n, 1) if self.config.reduction == "mean" else grad
                 if self.config.l2:
@@ -539,7 +593,7 @@ class NetworkTrainer:
                 if stop_after is not None and k >= stop_after:
                     break
         finally:
-            cached.unpersist()
+            blocks.release()
         return theta, history
 
     def _weight_mask(self) -> np.ndarray:
@@ -555,7 +609,7 @@ class NetworkTrainer:
         ``state`` holds parameters and optimiser state (``Optimizer.packed``).  Returns the evaluation sums and
         the average of the shards' states."""
         net, cfg, trainer = self.net, self.config, self
-        payload = _ship(shards, state)
+        payload = _ship(shards.sparkSession, state)
 
         def run(batches):
             opt = trainer.optimizer()
@@ -619,7 +673,7 @@ class NetworkTrainer:
     def evaluate(self, data: DataFrame, theta: np.ndarray) -> dict:
         """Summed loss, squared and absolute error, correct count and rows over all rows."""
         net = self.net
-        payload = _ship(data, theta)
+        payload = _ship(data.sparkSession, theta)
 
         def run(batches):
             th = payload.value if hasattr(payload, "value") else payload

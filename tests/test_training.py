@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabularis.models.network import DenseNetwork, NetworkTrainer, TrainConfig
+from tabularis.models.network import Blocks, DenseNetwork, NetworkTrainer, TrainConfig, as_binary_features
 from tabularis.models.optim import SGD, Adam
 from tabularis.models.probe import LogisticProbe
+from tabularis.operators.sampling import batch_bounds
 from tabularis.sources.checkpoints import CheckpointStore
 
 
@@ -165,3 +166,23 @@ def test_resume_skips_a_truncated_checkpoint(spark, tmp_path):
         crc.write_bytes(b"")
     step, arrays, meta = store.latest()
     assert (step, arrays["theta"][0], meta["clock"]) == (10, 10.0, 10.0)
+
+
+def test_steps_run_on_the_blocks_of_their_batch(spark):
+    """Every step's loss equals a plain loop over the cyclic batches; a job touches no other block."""
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(50, 3)), rng.integers(0, 2, 50)
+    rows = spark.createDataFrame([(i, i, float(y[i]), x[i].tolist()) for i in range(50)], "pos bigint, key bigint, label double, features array<double>")
+    net = DenseNetwork([3, 4, 1])
+    trainer = NetworkTrainer(net, TrainConfig(batch=12, rate=0.1))
+    theta, history = trainer.train_steps(rows.repartition(3), 50, 9, net.init(1))
+    own = net.init(1)
+    for k, mean, total in history:
+        lo, hi = batch_bounds(50, 12, k)
+        loss, grad, n = net.loss_grad(own, x[lo:hi], y[lo:hi].astype(float))
+        assert n == hi - lo and np.isclose(total, loss) and np.isclose(mean, loss / n)
+        own = own - 0.1 * grad / n
+    assert np.allclose(theta, own)
+    blocks = Blocks(as_binary_features(rows), 50, 3)
+    assert blocks.each(own, lambda _, part: tuple(part.pos.tolist()), 5, 10) == [(3, 4, 5), (6, 7, 8), (9, 10, 11)]
+    blocks.release()
