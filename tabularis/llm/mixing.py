@@ -82,15 +82,17 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as the mix takes it.
 
     Documents stay whole: the one at which a source's budget ends is taken if at least half of it fits.
-    Only one cut a source is needed for that, so the texts are not shuffled.
+    Only one cut a source is needed for that, so the texts are not shuffled.  Null texts have no words and stay if
+    their place is before the cut; repeated rows share their fate, and an empty table stays empty.
     """
+    of, times, cut, copy = (f"mix: {c}" for c in ("source", "repeats", "cut", "copy"))  # names that no table has
     cuts = budgets(docs, weights).groupBy("source").agg(
-        F.max("repeats").alias("repeats"), F.max(F.when(F.col("middle"), F.col("key"))).alias("cut")
+        F.max("repeats").alias(times), F.max(F.when(F.col("middle"), F.col("key"))).alias(cut)
     )
-    cuts = saved(cuts.withColumnRenamed("source", "of"), "mix")
-    copies = F.col("repeats") + F.when(_key() <= F.col("cut"), 1).otherwise(0)
-    rows = docs.join(cuts, docs["source"].cast("string").eqNullSafe(F.col("of"))).filter(copies > 0)
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), copies.cast("int")))).select(*[docs[c] for c in docs.columns])
+    cuts = saved(cuts.withColumnRenamed("source", of), "mix")
+    copies = F.col(times) + F.when(_key() <= F.col(cut), 1).otherwise(0)
+    rows = docs.join(cuts, docs["source"].cast("string").eqNullSafe(F.col(of))).filter(copies > 0)
+    return rows.withColumn(copy, F.explode(F.sequence(F.lit(1), copies.cast("int")))).select(*[docs[c] for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,9 +103,10 @@ def kept_parts(docs: DataFrame) -> DataFrame:
 
     Documents with nothing to remove have one part; null texts have a null there.
     """
-    spans = _spans(docs).groupBy(F.col("doc_id").alias("of"), F.col("copy").alias("of_copy")).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("gone"))
-    rows = docs.join(spans, docs["doc_id"].cast("bigint").eqNullSafe(F.col("of")) & (F.hash(docs["text"]) == F.col("of_copy")), "left")
-    gone = F.coalesce("gone", F.array().cast("array<struct<start:int,end:int>>"))
+    of, copy, removed = (f"repeats: {c}" for c in ("doc_id", "copy", "removed"))  # names that no table has
+    spans = _spans(docs).groupBy(F.col("doc_id").alias(of), F.col("copy").alias(copy)).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias(removed))
+    rows = docs.join(spans, docs["doc_id"].cast("bigint").eqNullSafe(F.col(of)) & (F.hash(docs["text"]) == F.col(copy)), "left")
+    gone = F.coalesce(removed, F.array().cast("array<struct<start:int,end:int>>"))
     ends = F.concat(F.array(F.lit(0)), gone["end"])
     starts = F.concat(gone["start"], F.array(F.length("text")))
     part = lambda x: F.struct(x["0"].alias("start"), F.substr(docs["text"], x["0"] + 1, F.greatest(x["1"] - x["0"], F.lit(0))).alias("text"))

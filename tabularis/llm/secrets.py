@@ -104,13 +104,17 @@ def masked(text: Column, spans: Column) -> Column:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with all reported secrets masked in ``text``, and ``n_chars``, if there, counted anew."""
-    found = scan(docs).filter(F.size("spans") > 0).select(F.col("row").alias("of"), "spans").dropDuplicates(["of"])
-    rows = docs.join(found, _row() == F.col("of"), "left")
-    text = F.when(F.col("spans").isNull(), docs["text"]).otherwise(masked(docs["text"], F.col("spans")))
+    """``docs`` with all reported secrets masked in ``text``, and ``n_chars``, if there, counted anew.
+
+    Null texts stay null.  Repeated rows are masked alike; an empty table stays empty, and other columns stay as they are.
+    """
+    row, spans = "secrets: row", "secrets: spans"  # names that no table has
+    found = scan(docs).filter(F.size("spans") > 0).select(F.col("row").alias(row), F.col("spans").alias(spans)).dropDuplicates([row])
+    rows = docs.join(found, _row() == F.col(row), "left")
+    text = F.when(F.col(spans).isNull(), docs["text"]).otherwise(masked(docs["text"], F.col(spans)))
     changed = {"text": text}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("spans").isNull(), docs["n_chars"]).otherwise(F.length(text)).cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.col(spans).isNull(), docs["n_chars"]).otherwise(F.length(text)).cast(docs.schema["n_chars"].dataType)
     return rows.select(*[changed.get(c, docs[c]).alias(c) for c in docs.columns])
 
 
