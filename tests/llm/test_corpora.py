@@ -5,7 +5,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from tabularis.llm import fingerprints, language, mixing, near, quality, repeats, secrets, urls
+from tabularis.llm import bpe, fingerprints, language, mixing, near, quality, repeats, secrets, urls
 
 VOCABULARY = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in ("n", "r", "s", "lo", "mi")]
 
@@ -43,9 +43,38 @@ def test_links_that_no_first_text_carries(spark):
     for i in range(12):  # each version drops 25 words in front and adds 25: only neighbours are near copies
         versions.append(" ".join(words[25 * i : 25 * i + 200]))
     docs = spark.createDataFrame([*enumerate(versions), (50, " ".join(prose(3, 200)))], "doc_id bigint, text string")
-    groups = spark.createDataFrame([(0, 7, i, 0) for i in [*range(12), 50]], "sketch int, key bigint, rep bigint, first bigint")
-    got = {r["node"]: r["component"] for r in near.joined(docs, groups).collect()}
-    assert got == {i: 0 for i in range(1, 12)}
+    got = {r["doc_id"]: r["class_id"] for r in near.duplicate_classes(docs).collect()}
+    assert got == {i: 0 for i in range(12)} | {50: 50}
+
+
+def test_near_copies_against_all_pairs(spark):
+    """Texts that share passages and are edited to different degrees, against every pair's five-word runs and alignment."""
+    rng, texts = np.random.default_rng(9), []
+    shared = [prose(900 + k, 120) for k in range(4)]
+    for i in range(240):
+        words = [*prose(1000 + i // 8, 150), *shared[i % 4]]
+        for k in rng.choice(len(words), rng.integers(0, 9), replace=False):
+            words[k] = f"own{i}x{k}"
+        texts.append(" ".join(words))
+    hashes = [near.Compared([t]).hashes for t in texts]
+    links = [(i, j) for i in range(240) for j in range(i) if near.alignment(hashes[i], hashes[j]) >= near.SIMILAR]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near.duplicate_classes(docs).collect()}
+    runs = [set(zip(*[t.split()[k:] for k in range(near.K)], strict=False)) for t in texts]
+    near_copies = [(i, j) for i in range(240) for j in range(i) if len(runs[i] & runs[j]) >= near.SIMILAR * len(runs[i] | runs[j])]
+    assert len(near_copies) > 40 and np.mean([got[i] == got[j] for i, j in near_copies]) >= 0.98
+    whole = {i: i for i in range(240)}  # classes that links make
+    for i, j in sorted(links):
+        low, high = sorted((whole[i], whole[j]))
+        whole = {k: low if v == high else v for k, v in whole.items()}
+    assert all(whole[i] == whole[c] for i, c in got.items())
+
+
+def test_different_texts_under_one_id(spark):
+    rows = [(1, " ".join(prose(s, 50)), s) for s in (1, 2)] * 2 + [(2, " ".join(prose(s, 50)), s) for s in (3, 4)] + [(None, " ".join(prose(5, 50)), 5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, of int")
+    assert sorted(r["of"] for r in near.keep_first(docs).collect()) == [1, 2, 3, 4, 5]
+    assert near.keep_first(docs.limit(0)).count() == 0
 
 
 def test_alignment_of_repetitive_texts():
@@ -141,3 +170,14 @@ def test_empty_tables(docs):
     assert fingerprints.compare_with_edits(none).count() == secrets.scan(none).count() == 0
     labelled = none.withColumn("lang", F.lit("en"))
     assert quality.judge_documents(labelled).count() == language.identify(labelled, F.lit(False)).count() == 0
+
+
+def test_clashing_column_names_and_empty_tables(spark, docs):
+    """Columns with names that the operators could use themselves stay as they are; empty tables give empty results."""
+    names = ("of", "spans", "repeats", "copy", "of_copy", "row", "cut", "keep", "start", "n_chars", "gone")
+    wide = docs.filter("doc_id < 12 or doc_id > 58").withColumns({c: F.lit(7) for c in names} | {"lang": F.lit("x")})
+    for stage in (quality.keep_good, near.keep_first, secrets.mask_secrets, mixing.mix, repeats.kept_parts, bpe.encode):
+        rows = stage(wide)
+        assert set(wide.columns) - {"text"} <= set(rows.columns)
+        assert all(r["of"] == r["spans"] == r["copy"] == 7 for r in rows.collect())
+        assert stage(wide.limit(0)).count() == 0
