@@ -168,18 +168,22 @@ def _vocabulary(name: str) -> Vocabulary:
         return Vocabulary(f.read())
 
 
-def _each(name: str, make: Callable[[Vocabulary, list[str]], list[pa.Array]], columns: list[str]):
-    """Put ``make``'s columns in place of ``text``, a run of texts at a time."""
+def _each(name: str, make: Callable[[Vocabulary, list[str]], list[pa.Array]], columns: list[str], met: int):
+    """Put ``make``'s columns in place of ``text``, a run of texts at a time.
+
+    New words are encoded together for about ``met`` characters of text: more take less time, but more memory.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(name)
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            vocabulary.learn([t for t in texts if t])
-            for a, b in pieces(texts, 16 * PIECE_CHARS):
-                kept = [batch.column(c).slice(a, b - a) for c in batch.schema.names if c != "text"]
-                made = make(vocabulary, [t or "" for t in texts[a:b]])
-                yield pa.RecordBatch.from_arrays([*kept, *made], names=[c for c in batch.schema.names if c != "text"] + columns)
+            for begin, end in pieces(texts, met):
+                vocabulary.learn([t for t in texts[begin:end] if t])
+                for a, b in pieces(texts[begin:end], 16 * PIECE_CHARS):
+                    kept = [batch.column(c).slice(begin + a, b - a) for c in batch.schema.names if c != "text"]
+                    made = make(vocabulary, [t or "" for t in texts[begin + a : begin + b]])
+                    yield pa.RecordBatch.from_arrays([*kept, *made], names=[c for c in batch.schema.names if c != "text"] + columns)
 
     return run
 
@@ -204,7 +208,7 @@ def encode(docs: DataFrame, folder: str | None = None, name: str = VOCABULARY) -
         return [pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), np.int32))]
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields if f.name != "text"]
-    return docs.mapInArrow(_each(name, make, ["ids"]), ", ".join([*fields, "ids array<int>"]))
+    return docs.mapInArrow(_each(name, make, ["ids"], 32 * PIECE_CHARS), ", ".join([*fields, "ids array<int>"]))
 
 
 def round_trip(docs: DataFrame, folder: str | None = None, name: str = VOCABULARY) -> DataFrame:
@@ -221,7 +225,7 @@ def round_trip(docs: DataFrame, folder: str | None = None, name: str = VOCABULAR
 
     columns = ["n_tokens", "ids_sha256", "decoded_sha256"]
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    return rows.mapInArrow(_each(name, make, columns), "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    return rows.mapInArrow(_each(name, make, columns, 256 * PIECE_CHARS), "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
