@@ -16,7 +16,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -72,64 +72,57 @@ class PieceTokens:
         return self.model.encode(texts, num_threads=1)
 
 
-def aligned(a: list[bytes], b: list[bytes]) -> list[tuple[int, int]]:
-    """The links (i, j) between the tokens of ``a`` and ``b``, which spell the same bytes."""
-    links, i, j = [], 0, 0
-    left, right = len(a[0]), len(b[0])
-    while True:
-        links.append((i, j))
-        step = min(left, right)
-        left, right = left - step, right - step
-        if not left:
-            i += 1
-        if not right:
-            j += 1
-        if i == len(a):
-            return links
-        left, right = left or len(a[i]), right or len(b[j])
-
-
 class Windows:
     """Alignments of the windows met so far, as flat arrays over all of them."""
 
-    def __init__(self, a: ByteTokens | PieceTokens, b: ByteTokens | PieceTokens):
+    def __init__(self, a: ByteTokens, b: PieceTokens):
         self.a, self.b = a, b
         self.length = [np.array([len(t) for t in x.bytes]) for x in (a, b)]
         self.spaced = [np.array([t[:1] == b" " for t in x.bytes]) for x in (a, b)]
+        # how a group's list shows each token: before another of its side, and as the last one
+        self.shown = [f"{i}{after}" for x, last in ((a, "|"), (b, ";")) for i in range(len(x.bytes)) for after in (",", last)]
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[tuple[bytes, bytes], int] = {}
-        self.groups: list[str] = []
+        self.groups: list[str] = []  # each group followed by a semicolon
         self.counts = np.zeros((0, 2), np.int64)  # of groups and links
-        self.links = np.zeros(0, np.int64)  # token pairs, a << 32 | b
+        self.links = np.zeros(0, np.int64)  # token pairs, as a * (ids of the other side) + b
 
     def learn(self, new: list[tuple[bytes, bytes]]) -> None:
-        counts, pairs = [], []
-        for key in new:
-            a, b = (np.frombuffer(k, np.int32).tolist() for k in key)
-            links = aligned([self.a.bytes[i] for i in a], [self.b.bytes[j] for j in b])
-            begin = [0, *[k for k, ((i, j), (p, q)) in enumerate(pairwise(links), 1) if i != p and j != q], len(links)]
-            parts = [(links[x], links[y - 1]) for x, y in pairwise(begin)]
-            self.known[key] = len(self.groups)
-            self.groups.append(";".join(f"{','.join(map(str, a[i : p + 1]))}|{','.join(map(str, b[j : q + 1]))}" for (i, j), (p, q) in parts))
-            counts.append((len(parts), len(links)))
-            pairs.extend(a[i] << 32 | b[j] for i, j in links)
-        self.counts = np.concatenate([self.counts, np.array(counts, np.int64)])
-        self.links = np.concatenate([self.links, np.array(pairs, np.int64)])
+        """Align new windows, laid end to end: each stretch between two token ends, of either side, is one link."""
+        a, b = (np.frombuffer(b"".join(x), np.int32).astype(np.int64) for x in zip(*new, strict=True))
+        end_a, end_b = np.cumsum(self.length[0][a]), np.cumsum(self.length[1][b])
+        ends = np.union1d(end_a, end_b)
+        i, j = np.searchsorted(end_a, ends), np.searchsorted(end_b, ends)
+        closed = (end_a[i] == ends) & (end_b[j] == ends)  # both tokens end here, and with them a group
+        last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        last_a[i[closed]] = last_b[j[closed]] = 1
+        group = np.concatenate([2 * (np.cumsum(last_a) - last_a), 2 * (np.cumsum(last_b) - last_b) + 1])
+        order = np.argsort(group, kind="stable")
+        shown = np.concatenate([2 * a + last_a, 2 * (b + len(self.a.bytes)) + last_b])[order]
+        shown = list(map(self.shown.__getitem__, shown.tolist()))
+
+        tokens = np.cumsum([(len(x) + len(y)) // 4 for x, y in new])
+        of_a = np.cumsum([len(x) // 4 for x, _ in new]) - 1  # each window's last token
+        links = np.searchsorted(ends, end_a[of_a], side="right")
+        groups = np.cumsum(last_a)[of_a]
+        self.known.update(zip(new, range(len(self.groups), len(self.groups) + len(new)), strict=True))
+        self.groups.extend("".join(shown[x:y]) for x, y in pairwise([0, *tokens.tolist()]))
+        self.counts = np.concatenate([self.counts, np.stack([np.diff(groups, prepend=0), np.diff(links, prepend=0)], 1)])
+        self.links = np.concatenate([self.links, a[i] * len(self.b.bytes) + b[j]])
 
     def cut(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, list[tuple[bytes, bytes]]]:
         """Where each window starts in ``a``, and its two tuples of ids; ``a`` and ``b`` spell the same texts end to end."""
         starts, places = [], []
         for ids, length, spaced in zip((a, b), self.length, self.spaced, strict=True):
             start = np.cumsum(length[ids]) - length[ids]
-            place = np.flatnonzero(spaced[ids])
-            starts.append(start[place])
-            places.append(place)
-        _, i, j = np.intersect1d(*starts, assume_unique=True, return_indices=True)
-        first = places[0][i]
-        tuples = []
-        for ids, at in ((a, first), (b, places[1][j])):
+            places.append(np.flatnonzero(spaced[ids]))
+            starts.append(start[places[-1]])
+        other = np.searchsorted(starts[1], starts[0])
+        shared = np.append(starts[1], -1)[other] == starts[0]
+        first, tuples = places[0][shared], []
+        for ids, at in ((a, first), (b, places[1][other[shared]])):
             raw, ends = ids.astype(np.int32).tobytes(), (4 * np.append(at, len(ids))).tolist()
             tuples.append([raw[x:y] for x, y in pairwise(ends)])
         return first, list(zip(*tuples, strict=True))
@@ -139,11 +132,10 @@ class Windows:
         spelt = [f" {t}" if t else "" for t in texts]
         a, b = self.a.encode(spelt), self.b.encode([t or "" for t in texts])
         for k, text in enumerate(spelt):
-            raw = text.encode()
-            if b"".join(map(self.b.bytes.__getitem__, b[k])) != raw or b"".join(map(self.a.bytes.__getitem__, a[k])) != raw:
+            if b"".join(map(self.b.bytes.__getitem__, b[k])) != text.encode():  # tokens of ``a`` are cut from the text's own bytes
                 a[k], b[k] = [], []
         n_a, n_b = (np.array([len(x) for x in ids], np.int64) for ids in (a, b))
-        flat = [np.fromiter((i for x in ids for i in x), np.int64, n.sum()) for ids, n in ((a, n_a), (b, n_b))]
+        flat = [np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in ((a, n_a), (b, n_b))]
         first, keys = self.cut(*flat)
         if len(self.known) > KEPT_WINDOWS:
             self.forget()
@@ -153,7 +145,7 @@ class Windows:
         at = np.searchsorted(first, np.cumsum(np.append(0, n_a)))  # of each text's first window
         digests = []
         for begin, end in pairwise(at.tolist()):
-            digests.append(sha256(";".join(map(self.groups.__getitem__, window[begin:end])).encode()).hexdigest() if begin < end else "")
+            digests.append(sha256("".join(map(self.groups.__getitem__, window[begin:end]))[:-1].encode()).hexdigest() if begin < end else "")
         window = np.array(window, np.int64)
         total = np.concatenate([np.zeros((1, 2), np.int64), np.cumsum(self.counts[window], axis=0)])
         n_groups, n_links = (total[at[1:]] - total[at[:-1]]).T
@@ -167,13 +159,14 @@ class Windows:
         count = self.counts[window, 1]
         start = np.cumsum(self.counts[:, 1]) - self.counts[:, 1]
         place = np.repeat(start[window] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        pairs, code = np.unique(self.links, return_inverse=True) if len(self.links) else (self.links, self.links)
-        both = np.sort(np.repeat(np.arange(len(n_links)), n_links) * (len(pairs) + 1) + code[place])
+        size = len(self.a.bytes) * len(self.b.bytes)
+        both = np.sort(np.repeat(np.arange(len(n_links)), n_links) * size + self.links[place])
         begin = np.flatnonzero(np.append(True, both[1:] != both[:-1])) if len(both) else np.zeros(0, np.int64)
         times = np.diff(np.append(begin, len(both)))
-        text, code = np.divmod(both[begin], len(pairs) + 1)
+        text, pair = np.divmod(both[begin], size)
+        a, b = np.divmod(pair, len(self.b.bytes))
         ends = np.searchsorted(text, np.arange(len(n_links) + 1)).astype(np.int32)
-        values = pa.StructArray.from_arrays([pa.array(pairs[code], pa.int64()), pa.array(times, pa.int64())], names=["pair", "times"])
+        values = pa.StructArray.from_arrays([pa.array(a << 32 | b), pa.array(times, pa.int64())], names=["pair", "times"])
         return pa.ListArray.from_arrays(ends, values)
 
 
