@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tabularis.models import network
 from tabularis.models.boosting import BoostedTrees
+from tabularis.models.ffm import ffm_predict
 from tabularis.models.optim import make_optimizer
 from tabularis.operators import metrics, stats
 from tabularis.plans import text, wide
@@ -99,12 +100,44 @@ def test_features_of_zeros_keep_their_first_weights(spark):
     assert errors[-1] == pytest.approx(((net.predict(theta, x) - x[:, 5] * 3) ** 2).sum(), rel=1e-3)
 
 
-def test_field_aware_shards_are_averaged_alike_on_executors_and_driver(spark, monkeypatch):
+def field_rows(spark, n=60, top=4):
+    """Labels that depend on two categories, one of them with very large index numbers."""
     rng = np.random.default_rng(2)
-    rows = [(i, float(a + 2 * b), [(0, a, 1.0), (1, 4 + b, 1.0)]) for i, (a, b) in enumerate(rng.integers(0, 4, (60, 2)).tolist())]
-    df = spark.createDataFrame(rows, "line_no bigint, label double, tokens array<struct<field:int,index:int,value:double>>")
+    rows = [(i, float(a + 2 * b), [(0, a, 1.0), (1, 2_000_000_000 + b, 1.0)]) for i, (a, b) in enumerate(rng.integers(0, top, (n, 2)).tolist())]
+    return spark.createDataFrame(rows, "line_no bigint, label double, tokens array<struct<field:int,index:int,value:double>>")
+
+
+def test_field_aware_gradients_sum_alike_on_executors_and_driver(spark, monkeypatch):
     errors = []
-    _, direct = text.train_ffm(spark, df, 4, on_epoch=lambda e, r, th: errors.append(r), rows_per_shard=20)
+    [direct] = text.train_ffm(field_rows(spark), 30, on_epoch=lambda e, r: errors.append(r[0]), rows_per_task=20)
+    [one] = text.train_ffm(field_rows(spark), 30, rows_per_task=1000)
     monkeypatch.setattr(network, "DIRECT_REDUCE", 0)
-    _, summed = text.train_ffm(spark, df, 4, rows_per_shard=20)
-    assert np.allclose(direct, summed) and errors[-1] < errors[0]
+    [summed] = text.train_ffm(field_rows(spark), 30, rows_per_task=20)
+    for other in (one, summed):
+        assert np.allclose(direct.v, other.v) and np.allclose(direct.w, other.w) and direct.w0 == pytest.approx(other.w0)
+    assert len(errors) == 30 and errors[-1] < errors[0] / 4
+    assert len(direct.indices) == 8
+
+
+def test_cross_validation_equals_separate_fits(spark):
+    rows = field_rows(spark).where("line_no % 5 != 3")
+    got = {r["fold"]: r for r in text.cross_validate_ffm(rows, 10).collect()}
+    assert sorted(got) == [0, 1, 2, 4]
+    pdf = rows.select("line_no", "label").toPandas()
+    for fold in (0, 4):
+        [alone] = text.train_ffm(rows.where(f"line_no % 5 != {fold}"), 10)
+        held = ffm_predict(rows.where(f"line_no % 5 = {fold}"), alone, ["label"]).toPandas()
+        assert got[fold]["rmse"] == pytest.approx(((held.prediction - held.label) ** 2).mean() ** 0.5)
+        mine = pdf.line_no % 5 == fold
+        assert got[fold]["rows"] == mine.sum()
+        assert got[fold]["baseline_rmse"] == pytest.approx(((pdf.label[mine] - pdf.label[~mine].mean()) ** 2).mean() ** 0.5)
+
+
+def test_field_aware_model_on_unseen_and_missing_tokens(spark):
+    [model] = text.train_ffm(field_rows(spark), 3)
+    odd = spark.createDataFrame([(1, []), (2, [(0, 99, 1.0)]), (3, [(7, 1, 1.0)])], "line_no bigint, tokens array<struct<field:int,index:int,value:double>>")
+    assert [r["prediction"] for r in ffm_predict(odd, model, ["line_no"]).collect()] == pytest.approx([model.w0] * 3)
+    bare = odd.select("line_no", F.col("line_no").cast("double").alias("label"), F.filter("tokens", lambda t: F.lit(False)).alias("tokens"))
+    [mean] = text.train_ffm(bare, 2)
+    assert ffm_predict(odd, mean, ["line_no"]).first()["prediction"] == pytest.approx(2.0)
+    assert text.train_ffm(bare.limit(0), 1)[0].w0 == 0
