@@ -54,6 +54,20 @@ def read_in_file_order(
     )
 
 
+def text_positions(lines: DataFrame, name: str = "row_idx") -> DataFrame:
+    """Add ``name``: the row's position in file order, for rows as a line-based reader (CSV, text) gives them.
+
+    Such files have no stored row numbers.  Rows are counted for each piece of a file that Spark reads alone; there is one
+    offset for each piece, as many as the scan has on the driver already."""
+    located = lines.select(
+        "*", F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_piece"), F.monotonically_increasing_id().alias("_at")
+    )
+    pieces = located.groupBy("_piece").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = pieces.select("_piece", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_offset"))
+    return located.join(offsets, "_piece").select((F.col("_offset") + F.col("_at")).alias(name), *lines.columns)
+
+
 def head_rows(df_with_idx: DataFrame, n: int, idx: str = "row_idx") -> DataFrame:
     """The first ``n`` rows in file order: a range predicate on the position,
     so no sort and no single-task limit is involved."""

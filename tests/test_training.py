@@ -10,6 +10,7 @@ from tabularis.models.network import Blocks, DenseNetwork, NetworkTrainer, Train
 from tabularis.models.optim import SGD, Adam
 from tabularis.models.probe import LogisticProbe
 from tabularis.operators.sampling import batch_bounds
+from tabularis.sources.answers import read_answer_lines
 from tabularis.sources.checkpoints import CheckpointStore
 
 
@@ -186,3 +187,38 @@ def test_steps_run_on_the_blocks_of_their_batch(spark):
     blocks = Blocks(as_binary_features(rows), 50, 3)
     assert blocks.each(own, lambda _, part: tuple(part.pos.tolist()), 5, 10) == [(3, 4, 5), (6, 7, 8), (9, 10, 11)]
     blocks.release()
+
+
+def test_saved_claim_model_scores_raw_policies_without_the_training_table(spark, tables, tmp_path):
+    from tabularis.plans import risk
+
+    def as_csv(table, rows):
+        path = str(tmp_path / f"{table}.csv")
+        spark.read.parquet(f"{tables}/{table}.parquet").limit(rows).write.option("header", True).csv(path)
+        return path
+
+    train, test = as_csv("policy_train", 400), as_csv("policy_test", 50)
+    _, fitted = risk.fit_claim_network(spark, train, test, str(tmp_path / "answer"), str(tmp_path / "steps"), steps=3, batch=100)
+    fitted.write().save(str(tmp_path / "model"))
+    again = {r["id"]: r["target"] for r in risk.score_saved(spark, str(tmp_path / "model"), test, str(tmp_path / "again")).collect()}
+    policies = risk.read_policies(spark, test, False)
+    assert {r["id"]: r["target"] for r in fitted.transform(policies).collect()} == again
+    few = {r["id"]: r["target"] for r in fitted.transform(policies.where("row_idx < 7")).collect()}
+    assert len(few) == 7 and all(again[k] == pytest.approx(v, abs=1e-12) for k, v in few.items())
+    written = read_answer_lines(spark, str(tmp_path / "answer"), ["id", "target"]).collect()
+    assert {int(r["id"]): float(r["target"]) for r in written} == pytest.approx(again, abs=1e-5)
+
+
+def test_text_rows_are_numbered_in_file_order(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from tabularis.sources.csv import read_csv
+
+    for name, first, n in (("b", 300, 500), ("a", 0, 300)):
+        (tmp_path / f"{name}.csv").write_text("n\n" + "".join(f"{i}\n" for i in range(first, first + n)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    try:
+        got = read_csv(spark, str(tmp_path), T.StructType([T.StructField("n", T.LongType())]), row_idx="at")
+        assert got.where("n = at").count() == got.count() == 800
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
