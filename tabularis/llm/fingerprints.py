@@ -28,8 +28,6 @@ from tabularis.sources.tables import read_table
 
 FINE, COARSE = 16, 48
 """Names kept of the first level and of the levels above it."""
-ENOUGH = 16
-"""Two texts with so many higher phrases each are compared by those alone."""
 
 
 def _labels(x: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -121,11 +119,12 @@ def _shared(a: np.ndarray, b: np.ndarray, keep: int) -> float:
 
 
 def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """About the share of text in common, 0 to 1; 1 for equal fingerprints, two empty texts included."""
-    coarse = _shared(a[1], b[1], COARSE)
-    if min(len(a[1]), len(b[1])) >= ENOUGH:
-        return coarse
-    return (_shared(a[0], b[0], FINE) + coarse) / 2
+    """About the share of text in common, 0 to 1; 1 for equal fingerprints, two empty texts included.
+
+    The more higher phrases both texts have, the more these count: their weight is the square of their number, against
+    ``FINE`` for the first level."""
+    weight = min(len(a[1]), len(b[1])) ** 2
+    return (FINE * _shared(a[0], b[0], FINE) + weight * _shared(a[1], b[1], COARSE)) / (FINE + weight)
 
 
 def in_key_order(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:

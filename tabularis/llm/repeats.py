@@ -71,7 +71,7 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "copy", *found])
 
 
-def _spans(docs: DataFrame) -> DataFrame:
+def _spans(docs: DataFrame, min_words: int) -> DataFrame:
     """The passages of ``repeated_spans``, with ``copy``, a hash that tells texts under one id apart."""
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("copy"), "text")
@@ -86,25 +86,25 @@ def _spans(docs: DataFrame) -> DataFrame:
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
         F.min_by("first_doc_id", "unit").alias("first_doc_id"), F.array_sort(F.collect_set("first_doc_id")).alias("first_doc_ids"),
     )
-    return runs.filter(F.col("words") >= MIN_WORDS).drop("run")
+    return runs.filter(F.col("words") >= min_words).drop("run")
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages to remove: doc_id, start, end (code points, end exclusive), words, first_doc_id and first_doc_ids.
 
     ``first_doc_ids`` are the documents that keep the passage's units, ``first_doc_id`` the one that keeps its
-    first.  Null and empty texts have none.  Rows with equal id and text count as one document; a null id comes first.
+    first.  Runs of fewer than ``min_words`` words stay; with 0, every repeated unit goes.  Null and empty texts have none.  Rows with equal id and text count as one document; a null id comes first.
     """
-    return _spans(docs).drop("copy")
+    return _spans(docs, min_words).drop("copy")
 
 
-def kept_parts(docs: DataFrame) -> DataFrame:
+def kept_parts(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """What stays of each document: all its columns, and ``parts``, an array of (start, text) at the original offsets.
 
     Documents with nothing to remove have one part; null texts have a null there.
     """
     of, copy, removed = (f"repeats: {c}" for c in ("doc_id", "copy", "removed"))  # names that no table has
-    spans = _spans(docs).groupBy(F.col("doc_id").alias(of), F.col("copy").alias(copy)).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias(removed))
+    spans = _spans(docs, min_words).groupBy(F.col("doc_id").alias(of), F.col("copy").alias(copy)).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias(removed))
     rows = docs.join(spans, docs["doc_id"].cast("bigint").eqNullSafe(F.col(of)) & (F.hash(docs["text"]) == F.col(copy)), "left")
     gone = F.coalesce(removed, F.array().cast("array<struct<start:int,end:int>>"))
     ends = F.concat(F.array(F.lit(0)), gone["end"])

@@ -23,7 +23,7 @@ HEX = r"[0-9a-f]{24,}"
 BASE = {"assign": ASSIGN, "access": ACCESS, "hex": HEX}
 WEAK = {
     "identifier": r"""(?i:(?<![a-z0-9])(?:user(?:name)?|login|account|client)(?:_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@+/_.-]{3,}""",
-    "key": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,99}[0-9])(?=[A-Z0-9+/_-]{0,99}[a-z])(?=[a-z0-9+/_-]{0,99}[A-Z])[A-Za-z0-9+/_-]{32,}={0,2}",
+    "key": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{32,}={0,2}",
     "endpoint": r"(?<![A-Za-z0-9])[a-z][a-z0-9+]{1,9}://[A-Za-z0-9._~:@/-]{4,}|(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?::[0-9]{2,5})?(?![0-9.])",
 }
 MIN_VALUE = 6  # characters of an assigned value

@@ -1,7 +1,7 @@
 """URL filter: fixed host and path rules, and a path-template tree for all other URLs.
 
 Path segments become templates: runs of digits turn into wildcards, and so does
-a segment that few pages of its branch share.  The tree counts, for every
+a segment that only a small share of its host's branch has.  The tree counts, for every
 template prefix over all hosts and within each host, how many pages the rules
 have labelled and how many of them they block.  A URL walks down the tree from the
 corpus to its host's own template.  A branch whose labels agree with what holds
@@ -23,8 +23,8 @@ RULES = (
     ("block", "net/es/"),
     ("block", "net/fr/"),
 )
-DEPTH = 4  # path segments that the tree tells apart
-FEW_PAGES = 5  # a segment on fewer pages of its branch is variable
+MIN_SHARE = 0.01  # a segment that fewer of its branch's pages have is variable
+SALTS = 32  # parts of a branch's segments that tasks compare with its size separately
 SMOOTHING = 5.0  # labelled pages that the estimate above counts as
 ALIKE = 2.0  # standard errors within which a branch is merged with the one above
 BLOCK_AT = 0.5
@@ -54,13 +54,29 @@ def rule_of(host: Column, path: Column, rules: tuple[tuple[str, str], ...]) -> t
 
 
 def _levels(host: Column, template: Column) -> Column:
-    """The tree nodes from the corpus down to the host's own template: (host or '', prefix)."""
-    nodes = []
-    for at in (F.lit(""), host):
-        for depth in range(DEPTH + 1):
-            prefix = F.concat_ws("/", F.slice(template, 1, depth))
-            nodes.append(F.struct(F.lit(len(nodes)).alias("level"), at.alias("at"), prefix.alias("prefix")))
-    return F.array(*nodes)
+    """The tree nodes from the corpus down to the host's own template: whether the host's own, depth, host or '', prefix."""
+
+    def nodes(own: bool, at: Column) -> Column:
+        prefix = lambda depth: F.xxhash64(F.slice(template, F.lit(1), depth)).alias("prefix")
+        node = lambda depth: F.struct(F.lit(own).alias("own"), depth.alias("depth"), at.alias("at"), prefix(depth))
+        return F.transform(F.sequence(F.lit(0), F.size(template)), node)
+
+    return F.concat(nodes(False, F.lit("")), nodes(True, host))
+
+
+def _templates(shapes: DataFrame) -> DataFrame:
+    """Host, parts and template of each distinct path: a segment stays if enough pages of its host's branch have it.
+
+    Shares do not depend on the table's size.  At most ``1 / MIN_SHARE`` segments of a branch stay."""
+    branch = F.xxhash64(F.slice("parts", F.lit(1), F.col("depth")))
+    seen = shapes.select("host", "parts", "n", F.posexplode("parts").alias("depth", "part")).withColumn("branch", branch)
+    place = ["host", "depth", "branch"]
+    pages = seen.groupBy(*place, "part").agg(F.sum("n").alias("n")).withColumn("salt", F.pmod(F.hash("part"), F.lit(SALTS)))
+    sizes = pages.groupBy(place).agg(F.sum("n").alias("all")).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    fixed = pages.join(sizes, [*place, "salt"]).filter(F.col("n") >= MIN_SHARE * F.col("all"))
+    seen = seen.join(fixed.select(*place, "part", F.lit(True).alias("fixed")), [*place, "part"], "left")
+    part = F.when(F.col("fixed"), F.col("part")).otherwise("*")
+    return seen.groupBy("host", "parts").agg(F.array_sort(F.collect_list(F.struct("depth", part.alias("part"))))["part"].alias("template"))
 
 
 def template_verdicts(paths: DataFrame) -> DataFrame:
@@ -71,9 +87,10 @@ def template_verdicts(paths: DataFrame) -> DataFrame:
     """
     node = F.explode(_levels(F.col("host"), F.col("template"))).alias("node")
     walks = paths.select("host", "template", "labelled", "blocked", node).select("host", "template", "labelled", "blocked", "node.*")
-    counts = walks.groupBy("at", "prefix", "level").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("bad"))
-    steps = walks.select("host", "template", "at", "prefix", "level").join(counts, ["at", "prefix", "level"])
-    steps = steps.groupBy("host", "template").agg(F.array_sort(F.collect_list(F.struct("level", "n", "bad"))).alias("steps"))
+    place = ["own", "depth", "at", "prefix"]
+    counts = walks.groupBy(place).agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("bad"))
+    steps = walks.select("host", "template", *place).join(counts, place)
+    steps = steps.groupBy("host", "template").agg(F.array_sort(F.collect_list(F.struct("own", "depth", "n", "bad"))).alias("steps"))
 
     def down(above: Column, step: Column) -> Column:
         error = F.sqrt((above * (1 - above) + 0.01) / step["n"])
@@ -95,19 +112,11 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     rows = pages.select("page_id", "url").withColumns({"host": host, "path": path})
     rule, said = rule_of(F.col("host"), F.col("path"), rules)
     parts = F.filter(F.split(F.regexp_replace("path", "[0-9]+", "*"), "/"), lambda x: x != "")
-    rows = rows.withColumns({"rule": rule, "said": said, "parts": F.slice(parts, 1, DEPTH)}).drop("url")
+    rows = rows.withColumns({"rule": rule, "said": said, "parts": parts}).drop("url")
     shapes = rows.groupBy("host", "parts").agg(
         F.count("*").alias("n"), F.count("said").alias("labelled"), F.count(F.when(F.col("said") == "block", 1)).alias("blocked")
     )
-    # a segment that few pages of its branch have is variable, whatever the host
-    branch = F.posexplode("parts").alias("depth", "part")
-    common = shapes.select("n", "parts", branch).withColumn("branch", F.expr("concat_ws('/', slice(parts, 1, depth))"))
-    common = common.groupBy("branch", "part").agg(F.sum("n").alias("n")).filter(F.col("n") >= FEW_PAGES)
-    seen = shapes.select("host", "parts", branch).withColumn("branch", F.expr("concat_ws('/', slice(parts, 1, depth))"))
-    seen = seen.join(common.select("branch", "part", F.lit(True).alias("fixed")), ["branch", "part"], "left")
-    part = F.when(F.col("fixed"), F.col("part")).otherwise("*")
-    seen = seen.groupBy("host", "parts").agg(F.array_sort(F.collect_list(F.struct("depth", part.alias("part"))))["part"].alias("template"))
-    shapes = shapes.join(seen, ["host", "parts"], "left").withColumn("template", F.coalesce("template", F.array().cast("array<string>")))
+    shapes = shapes.join(_templates(shapes), ["host", "parts"], "left").withColumn("template", F.coalesce("template", F.array().cast("array<string>")))
     paths = shapes.groupBy("host", "template").agg(*[F.sum(c).alias(c) for c in ("n", "labelled", "blocked")])
     found = shapes.select("host", "parts", "template").join(template_verdicts(paths), ["host", "template"])
     judged = rows.join(found, ["host", "parts"])

@@ -164,6 +164,27 @@ def test_url_rules_and_learnt_templates(spark):
     assert got[203]["host"] == got[203]["path"] == got[204]["host"] == ""
 
 
+def test_url_templates_use_all_segments_and_shares(spark):
+    rules = (("block", "a.org/x/x/x/x/bad/"), ("allow", "a.org/x/x/x/x/good/"))
+    rows = [(f"https://{h}.org/x/x/x/x/{kind}/{i}/s{i}q",) for h in "ab" for kind in ("bad", "good") for i in range(40)]
+    pages = spark.createDataFrame(rows, "url string").withColumn("page_id", F.lit(1))
+    got = {r["path"]: r for r in urls.judge_urls(pages, rules).filter("host = 'b.org'").collect()}
+    assert len(got) == 80
+    assert all(r["verdict"] == ("block" if "/bad/" in path else "allow") for path, r in got.items())
+    assert {r["template"] for r in got.values()} == {"/x/x/x/x/bad/*/s*q", "/x/x/x/x/good/*/s*q"}
+    slugs = spark.createDataFrame([(1, f"http://c.org/{'news' if i % 2 else 'shop'}/{chr(97 + i % 20)}{chr(97 + i // 20)}") for i in range(400)], "page_id int, url string")
+    many = slugs.withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(5))))
+    once, often = ({(r["path"], r["template"]) for r in urls.judge_urls(rows).collect()} for rows in (slugs, many))
+    assert once == often and {t for _, t in once} == {"/news/*", "/shop/*"}
+    assert urls.judge_urls(slugs.limit(0)).count() == 0
+
+
+def test_every_repeated_unit_goes_without_a_minimum(spark):
+    docs = spark.createDataFrame([(1, "one short line\nanother"), (2, "only here\nOne short line"), (3, "another")], "doc_id int, text string")
+    assert repeats.repeated_spans(docs).count() == 0
+    assert {(r["doc_id"], r["start"], r["end"]) for r in repeats.repeated_spans(docs, 0).collect()} == {(2, 10, 24), (3, 0, 7)}
+
+
 def test_empty_tables(docs):
     none = docs.filter("false")
     assert near.duplicate_classes(none).count() == repeats.repeated_spans(none).count() == mixing.budgets(none).count() == 0

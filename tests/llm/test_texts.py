@@ -43,6 +43,19 @@ def test_phrases_do_not_depend_on_their_offset():
     assert fingerprints.likeness(a, b) > 0.9
 
 
+def test_likeness_changes_steadily_with_the_number_of_phrases():
+    fine, names = np.arange(16, dtype=np.uint32), np.arange(48, dtype=np.uint32)
+    likes = [fingerprints.likeness((fine, names[:n]), (fine + 100, names[:n])) for n in range(1, 49)]
+    assert np.all(np.diff(likes) > 0) and max(np.diff(likes[4:])) < 0.1 and likes[-1] > 0.99
+
+
+def test_long_keys_count_wherever_their_digit_stands(spark):
+    """The credentials are made up for this test."""
+    key = "q" * 150 + "B" * 20 + "7"
+    rows = spark.createDataFrame([(1, f"user=someone {key}"), (2, f"user=someone {key[:-1]}")], "doc_id int, text string")
+    assert {r["doc_id"]: len(r["spans"]) for r in secrets.scan(rows).collect()} == {1: 2, 2: 0}
+
+
 def test_tokens_equal_the_library(odd):
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
     library = Tokenizer.from_file(path)
