@@ -150,7 +150,7 @@ def subtree_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
         back = step.filter("kids = 0").select("node", *values)
         known = back if total is None else total.union(back)
         child = known.select(F.col("node").alias("child"), *[F.col(v).alias(f"{v}_below") for v in values])
-        inner = step.filter("spliced").join(child, "child").select("node", *[(F.col(v) + F.col(f"{v}_below")).alias(v) for v in values])
+        inner = step.filter("spliced").join(child, "child").select("node", *[(F.col(v) + F.col(f"{v}_between") + F.col(f"{v}_below")).alias(v) for v in values])
         total = known.union(saved(inner, "expand"))
     leaves = first.filter("kids = 0").select("node", *values)
     total = leaves if total is None else total.union(leaves)
@@ -160,17 +160,20 @@ def subtree_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
 def _contracted(state: DataFrame, values: list[str], edge: list[str], turn: int) -> DataFrame:
     """One round: leaves join their parents; of chains, the nodes that outrank both neighbours are marked to leave.
 
+    ``_between`` is what nodes that left earlier had, between a node of a chain and its child.
     Ranks are hashes that change with each round, so no two neighbours leave together.
     """
     leaf = F.col("kids") == 0
     up = state.filter("parent is not null").groupBy(F.col("parent").alias("node")).agg(
         F.count_if(leaf).alias("raked"), F.min(F.when(~leaf, F.col("node"))).alias("child"),
         *[F.coalesce(F.sum(F.when(leaf, F.col(v) + F.col(e))), F.lit(0)).alias(f"{v}_up") for v, e in zip(values, edge, strict=True)],
+        *[F.coalesce(F.sum(F.when(~leaf, F.col(e))), F.lit(0)).alias(f"{v}_between") for v, e in zip(values, edge, strict=True)],
     )
     rank = lambda c: F.xxhash64(F.lit(turn), F.col(c))
     step = state.filter(~leaf).join(up, "node").select(
-        "node", "parent", (F.col("kids") - F.col("raked")).alias("kids"), "child", *[(F.col(v) + F.col(f"{v}_up")).alias(v) for v in values], *edge
-    )
+        "node", "parent", (F.col("kids") - F.col("raked")).alias("kids"), "child", *[(F.col(v) + F.col(f"{v}_up")).alias(v) for v in values], *edge,
+        *[f"{v}_between" for v in values],
+    )
     alone = (F.col("kids") == 1) & F.col("parent").isNotNull()
     return saved(step.withColumn("spliced", alone & (rank("node") > rank("child")) & (rank("node") > rank("parent"))), "contract")
 

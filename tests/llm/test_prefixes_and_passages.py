@@ -60,6 +60,15 @@ def test_trie_of_conversations(spark, monkeypatch, slice_turns):
     assert got == plain_trie(rows)
 
 
+def test_totals_along_a_chain_with_side_branches(spark):
+    """Chain nodes leave in several rounds; what those between two of them had must not get lost."""
+    chain = [((0, d), (0, d - 1) if d else None, d) for d in range(60)]
+    nodes = spark.createDataFrame([*chain, *[((1, d), (0, d), 100) for d in range(59)]], "node struct<conv_id: bigint, depth: bigint>, parent struct<conv_id: bigint, depth: bigint>, size bigint")
+    got = {tuple(r["node"]): (r["size"], r["n_leaves"]) for r in trie.subtree_totals(nodes, ["size"]).collect()}
+    want = {(0, d): (sum(range(d, 60)) + 100 * (59 - d), 60 - d) for d in range(60)}
+    assert got == want | {(1, d): (100, 1) for d in range(59)}
+
+
 def test_trie_of_nothing(spark):
     assert trie.prefix_trie(spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")).count() == 0
 
