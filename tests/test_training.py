@@ -154,6 +154,27 @@ def test_ffm_gradient_matches_finite_differences():
                 assert g_v[a, b, c] == pytest.approx(num, abs=1e-6)
 
 
+def test_ffm_gradient_of_short_and_long_rows():
+    """Rows with more tokens than fields take another way to the same gradient; here masked tokens make them long."""
+    from tabularis.models.ffm import FFMParams, gradients
+
+    rng = np.random.default_rng(3)
+    p = FFMParams(0.3, rng.normal(size=9), rng.normal(size=(9, 4, 2)))
+    short = [rng.integers(0, 4, (5, 4)), rng.integers(0, 9, (5, 4)), rng.normal(size=(5, 4)), rng.random((5, 4)) < 0.8]
+    long = [np.pad(c, ((0, 0), (0, 3))) for c in short]
+    y = rng.normal(size=5)
+    for normalize in (False, True):
+        for a, b in zip(gradients(p, *short, y, 0.1, normalize), gradients(p, *long, y, 0.1, normalize), strict=True):
+            assert np.allclose(a, b)
+
+
+def test_a_pass_returns_few_gradients():
+    """Each task's gradient has to be moved and added, so tasks must not follow the rows."""
+    from tabularis.plans import text
+
+    assert -(-60_000 // text.lines_per_task(60_000)) <= text.TASKS
+
+
 def test_resume_skips_a_truncated_checkpoint(spark, tmp_path):
     from tabularis.sources.checkpoints import CheckpointStore
 
