@@ -170,9 +170,10 @@ def test_ffm_gradient_of_short_and_long_rows():
 
 def test_a_pass_returns_few_gradients():
     """Each task's gradient has to be moved and added, so tasks must not follow the rows."""
-    from tabularis.plans import text
+    from tabularis.plans import text, wide
 
     assert -(-60_000 // text.lines_per_task(60_000)) <= text.TASKS
+    assert -(-40_000 // wide.rows_per_task(40_000)) <= wide.TASKS
 
 
 def test_resume_skips_a_truncated_checkpoint(spark, tmp_path):
