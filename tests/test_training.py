@@ -176,6 +176,16 @@ def test_a_pass_returns_few_gradients():
     assert -(-40_000 // wide.rows_per_task(40_000)) <= wide.TASKS
 
 
+def test_states_of_many_shards_are_summed_on_the_executors(spark, monkeypatch):
+    """What an epoch sends to the driver must not grow with the shards."""
+    from tabularis.models import network
+
+    monkeypatch.setattr(network, "collect_partials", lambda *args: pytest.fail("every shard's vector came to the driver"))
+    part = spark.createDataFrame([(i, 1, 0.0, 0.0, 0.0, 0.0, np.full(240_000, float(i)).tobytes()) for i in range(16)], network.PARTIAL)
+    stats, total = network.sum_partials(part, 240_000, 16)
+    assert stats["rows"] == 16 and (total == 120).all()
+
+
 def test_resume_skips_a_truncated_checkpoint(spark, tmp_path):
     from tabularis.sources.checkpoints import CheckpointStore
 
