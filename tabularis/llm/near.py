@@ -4,9 +4,9 @@ A text's k-mers are its runs of five words, numbered by occurrence.  A sketch ta
 the k-mers with the smallest hashes and keeps them in text order, so it agrees for
 texts that share k-mers in the same order.  Texts that share a sketch are compared
 with two of them; as near copies resemble each other, this joins most groups without
-listing their pairs.  Those that differ from one of the two are grouped anew by that
-text and each of their sketches, and compared with two among themselves.
-So a text meets a few others for each sketch, however large a group is.  A comparison
+listing their pairs.  Where a group is still in several parts, each text is compared
+with those of the other parts, unless the numbers of their words tell that they differ.
+So any two near copies that share a sketch end in one class.  A comparison
 aligns the words around the k-mers that both texts have once; where these do not
 suffice, as in lists and logs, it takes the longest common subsequence of words.
 
@@ -18,11 +18,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabularis.llm.tables import saved
@@ -34,13 +35,16 @@ K = 5
 SIMILAR = 0.8
 SKETCHES = 16
 TAKEN = 3  # k-mers in a sketch
-REGROUPED = 1  # times that texts unlike those they are compared with are grouped anew
+BINS = 1024  # for the numbers of words by which unlike texts are told apart
+BLOCK = 1 << 21
+"""Words, and bins, of the texts that one task compares with another such block of their group."""
 SLOTS = 64
 """The members of one group are spread over so many join keys."""
 FILTER_BITS = 1 << 26
 KEY = "near copies: row"  # a name that no table has
 MASK_BITS = 1 << 28  # that an alignment keeps at once
-SKETCH = "row bigint, doc_id bigint, digest bigint, digest2 bigint, keys array<bigint>"
+FEW = 8  # places of a word that are marked one by one
+SKETCH = "row bigint, doc_id bigint, words bigint, digest bigint, digest2 bigint, keys array<bigint>"
 
 
 class Compared:
@@ -109,7 +113,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 sums.append(mix((total[ends[1:]] - total[ends[:-1]]) * down[ends[:-1]]).astype(np.int64))
             keys = sketches(words.hashes, words.first).astype(np.int64)
             lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, SKETCHES, dtype=np.int32), keys.ravel())
-            yield pa.RecordBatch.from_arrays([batch.column("row").slice(a, b - a), batch.column("doc_id").slice(a, b - a), *sums, lists], names=["row", "doc_id", "digest", "digest2", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column("row").slice(a, b - a), batch.column("doc_id").slice(a, b - a), pa.array(np.diff(ends)), *sums, lists], names=["row", "doc_id", "words", "digest", "digest2", "keys"])
 
 
 def alignment(a: np.ndarray, b: np.ndarray) -> float:
@@ -173,16 +177,21 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     Bit i of ``row`` is 0 where the length grows with word i of ``a``, so one addition advances all of ``a``.
     """
     order = np.argsort(a, kind="stable")
-    ranked, every = a[order], (1 << len(a)) - 1
+    words, place = np.unique(b, return_inverse=True)
+    first, last = (np.searchsorted(a[order], words, side=side).tolist() for side in ("left", "right"))
+    every = (1 << len(a)) - 1
 
     @lru_cache(maxsize=MASK_BITS // len(a) + 1)
     def places(word: int) -> int:
+        own = order[first[word] : last[word]]
+        if len(own) <= FEW:
+            return sum(1 << i for i in own.tolist())
         bits = np.zeros(len(a), np.uint8)
-        bits[order[np.searchsorted(ranked, word) : np.searchsorted(ranked, word, side="right")]] = 1
+        bits[own] = 1
         return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
 
     row = every
-    for word in b.tolist():
+    for word in place.tolist():
         hit = row & places(word)
         row = ((row + hit) | (row - hit)) & every
     return len(a) - row.bit_count()
@@ -207,26 +216,56 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("first"), pa.array(like)], names=["row", "first", "like"])
 
 
+def _other_parts(block: pa.Table) -> pa.Table:
+    """Links between near copies in different parts of a group; with two blocks, between one and the other.
+
+    No alignment matches more words than both texts have in common by the numbers in each bin.  Texts that also
+    share an earlier sketch are left to the group of that one.
+    """
+    hashes = []
+    texts = block.column("text").to_pylist()
+    for a, b in pieces(texts):
+        own = Compared(texts[a:b])
+        hashes.extend(own.hashes[x:y] for x, y in pairwise(own.first.tolist()))
+    order = np.argsort([len(h) for h in hashes], kind="stable")
+    hashes = [hashes[k] for k in order]
+    size = np.array([len(h) for h in hashes])
+    row, part, side = (block.column(c).to_numpy()[order] for c in ("row", "part", "side"))
+    part, two = part.copy(), len(np.unique(side)) > 1
+    earlier = np.array(block.column("earlier").to_pylist(), np.int64).reshape(len(row), -1)[order]
+    bins = np.stack([np.bincount((h % U64(BINS)).astype(np.int64), minlength=BINS).astype(np.min_scalar_type(size[-1])) for h in hashes])
+    links = []
+    for k, upto in enumerate(np.searchsorted(size, size / SIMILAR + 1, side="right").tolist()):
+        other = k + 1 + np.flatnonzero((part[k + 1 : upto] != part[k]) & ((side[k + 1 : upto] != side[k]) | (not two)))
+        other = other[~(earlier[other] == earlier[k]).any(axis=1)]
+        common = np.minimum(bins[other], bins[k]).sum(axis=1) / size[other]
+        best = np.argsort(-common, kind="stable")
+        for j in other[best[common[best] >= SIMILAR]].tolist():
+            if part[j] != part[k] and alignment(hashes[k], hashes[j]) >= SIMILAR:
+                links.append((row[k], row[j]))
+                part[part == part[j]] = part[k]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"row": a, "first": b})
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links``, pairs of nodes: one row for each linked node, with the smallest of its component.
 
     Every round hangs each node's larger neighbours, then its smaller ones, on the smallest of them; stars remain
     after about as many rounds as the logarithm of the longest chain.
     """
-    edges = saved(links.toDF("a", "b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct(), "links")
-    before = None
+    edges = links.toDF("a", "b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b")
+    # rows of one node lie together, so that neither step shuffles them again
+    lowest = lambda pairs: pairs.repartition("a").distinct().withColumn("low", F.min("b").over(Window.partitionBy("a")))
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        both = edges.select("a", "b").union(edges.select("b", "a"))
+        large = lowest(both).filter("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"), (F.col("low") < F.col("a")).alias("moved"))
+        small = lowest(large.select("a", "b", "moved"))
+        moved = (F.col("moved") | (F.col("low") < F.col("b"))).alias("moved")
+        pairs = F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("pair")
+        edges = saved(small.select(moved, pairs).select("pair.a", "pair.b", "moved").filter("a <> b"), "links")
+        if edges.filter("moved").isEmpty():  # then each node is there once
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = state
-        both = edges.union(edges.select("b", "a"))
-        low = both.groupBy("a").agg(F.min("b").alias("low"))
-        large = both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a")
-        small = small.select(F.col("b").alias("a"), F.col("low").alias("b")).union(small.select("a", "low"))
-        edges = saved(small.filter("a <> b").distinct(), "links")
 
 
 def maybe_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -269,28 +308,33 @@ def with_ends(keys: DataFrame) -> DataFrame:
     return keys.join(groups, ["place", "key", "slot"]).filter("row <> low").select("row", F.explode(inner).alias("first")).distinct()
 
 
+def between_parts(texts: DataFrame, found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (row, first) of near copies that share a sketch but lie in different components of ``found``.
+
+    Large groups are cut into blocks, and each two blocks are compared in a task of their own.
+    """
+    parts = texts.join(found, texts["row"] == found["node"], "left").withColumn("part", F.coalesce("component", "row"))
+    members = parts.select("row", "part", "words", "keys", F.posexplode("keys").alias("place", "key"))
+    size = F.ceil(F.sum(F.col("words") + BINS) / BLOCK).cast("int").alias("blocks")
+    groups = members.groupBy("place", "key").agg(F.min("part").alias("low"), F.max("part").alias("high"), size).filter("low < high")
+    members = members.join(groups.select("place", "key", "blocks"), ["place", "key"]).withColumn("side", F.expr("cast(pmod(xxhash64(row), blocks) as int)"))
+    members = saved(members.select("row", "part", "place", "key", "side", "blocks", F.expr("slice(keys, 1, place)").alias("earlier")), "parts")
+    members = members.join(maybe_among(docs, members.select("row")).select("row", "text"), "row")
+    members = members.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    blocks = members.groupBy("place", "key", F.least("side", "other").alias("one"), F.greatest("side", "other").alias("two"))
+    return saved(blocks.applyInArrow(_other_parts, "row bigint, first bigint"), "between")
+
+
 def joined(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Components (node, component) of near copies among ``texts`` (row and keys); ``docs`` has their row and text."""
+    """Components (node, component) of near copies among ``texts`` (row, words and keys); ``docs`` has their row and text."""
+    texts = texts.filter(F.col("words") >= K)
     keys = texts.select("row", F.posexplode("keys").alias("place", "key"))
     # two sketches together part the texts that share no more than a passage
     pair = [F.xxhash64(F.col("keys")[i], F.col("keys")[i + 1]) for i in range(0, SKETCHES, 2)]
     keys = keys.union(texts.select("row", F.posexplode(F.array(*pair)).alias("place", "key")).withColumn("place", F.col("place") + SKETCHES))
-    done = compared(saved(with_ends(keys), "pairs"), docs)
-    links = done.filter("like").select("row", "first")
-    found = components(links)
-    for _ in range(REGROUPED):
-        part = lambda c: found.select(F.col("node").alias(c), F.col("component").alias(f"{c}_part"))
-        apart = lambda pairs: (
-            pairs.join(part("row"), "row", "left").join(part("first"), "first", "left")
-            .filter(F.coalesce("row_part", "row") != F.coalesce("first_part", "first")).select("row", "first")
-        )
-        keys = done.filter("not like").join(texts.select("row", "keys"), "row").select("row", "first", F.posexplode("keys").alias("place", "key"))
-        pairs = saved(apart(with_ends(keys.select("row", "place", F.xxhash64("first", "key").alias("key")).distinct())), "pairs")
-        done = compared(pairs, docs)
-        more = done.filter("like").select("row", "first")
-        if not more.isEmpty():
-            found = components(found.union(more))
-    return found
+    found = components(compared(saved(with_ends(keys), "pairs"), docs).filter("like").select("row", "first"))
+    more = between_parts(texts, found, docs)
+    return found if more.isEmpty() else components(found.union(more))
 
 
 def _classes(docs: DataFrame) -> DataFrame:
@@ -299,8 +343,8 @@ def _classes(docs: DataFrame) -> DataFrame:
     docs = docs.select(_row().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     marks = saved(docs.mapInArrow(_sketch, SKETCH), "sketches")
     least = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")).alias("least")
-    texts = saved(marks.groupBy("digest", "digest2").agg(F.min("row").alias("row"), least, F.first("keys").alias("keys")), "texts")
-    found = joined(docs, texts.select("row", "keys"))
+    texts = saved(marks.groupBy("digest", "digest2").agg(F.min("row").alias("row"), least, F.first("words").alias("words"), F.first("keys").alias("keys")), "texts")
+    found = joined(docs, texts.select("row", "words", "keys"))
     parts = texts.join(found, texts["row"] == found["node"], "left").select("digest", "digest2", "least", F.coalesce("component", "row").alias("part"))
     parts = saved(parts.withColumn("slot", F.pmod("digest", F.lit(SLOTS))), "parts")
     low = parts.groupBy("part", "slot").agg(F.min("least").alias("low")).groupBy("part").agg(F.min("low").alias("low"), F.collect_list("slot").alias("slots"))

@@ -1,5 +1,7 @@
 """Operators that compare documents with each other.  The texts are made up for the tests."""
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
@@ -47,6 +49,35 @@ def test_links_that_no_first_text_carries(spark):
     assert got == {i: 0 for i in range(12)} | {50: 50}
 
 
+def drifted():
+    """120 edits of one text, and for each the first that it hangs together with, through texts that share a sketch.
+
+    Many are just too different from one another, so a sketch's texts often differ from both ends of their group.
+    """
+    rng, base, texts = np.random.default_rng(1), prose(5, 200), []
+    for i in range(120):
+        words = list(base)
+        for k in rng.choice(200, rng.integers(16, 30), replace=False):
+            words[k] = f"own{i}x{k}"
+        texts.append(" ".join(words))
+    own = near.Compared(texts)
+    hashes, keys = [own.hashes[a:b] for a, b in pairwise(own.first)], near.sketches(own.hashes, own.first)
+    classes = list(range(120))
+    for i in range(120):
+        for j in range(i):
+            if classes[i] != classes[j] and (keys[i] == keys[j]).any() and near.alignment(hashes[i], hashes[j]) >= near.SIMILAR:
+                low, high = sorted((classes[i], classes[j]))
+                classes = [low if c == high else c for c in classes]
+    return texts, classes
+
+
+def test_all_near_copies_that_share_a_sketch_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK", 40_000)  # several blocks in a group
+    texts, classes = drifted()
+    got = near.duplicate_classes(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == dict(enumerate(classes))
+
+
 def test_near_copies_against_all_pairs(spark):
     """Texts that share passages and are edited to different degrees, against every pair's five-word runs and alignment."""
     rng, texts = np.random.default_rng(9), []
