@@ -78,6 +78,12 @@ def test_all_near_copies_that_share_a_sketch_are_joined(spark, monkeypatch):
     assert {r["doc_id"]: r["class_id"] for r in got} == dict(enumerate(classes))
 
 
+def test_one_text_is_kept_of_all_that_hang_together(spark):
+    texts, classes = drifted()
+    kept = near.keep_first(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")).collect()
+    assert sorted(r["doc_id"] for r in kept) == sorted(set(classes))
+
+
 def test_near_copies_against_all_pairs(spark):
     """Texts that share passages and are edited to different degrees, against every pair's five-word runs and alignment."""
     rng, texts = np.random.default_rng(9), []
