@@ -8,6 +8,8 @@ batches and NumPy do the work.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,18 +36,29 @@ def sigmoid(x: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once a row.
+
+    Spark computes what a lambda refers to anew for each element; a lambda's own argument it does not."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def softmax(arr: Column) -> Column:
     """Scores to probabilities, shifted by the largest score for stability."""
-    m = F.array_max(arr)
-    ex = F.transform(arr, lambda z: F.exp(z - m))
-    total = F.aggregate(ex, F.lit(0.0), lambda acc, v: acc + v)
-    return F.transform(ex, lambda v: v / total)
+
+    def shares(ex: Column) -> Column:
+        return once(F.aggregate(ex, F.lit(0.0), lambda acc, v: acc + v), lambda total: F.transform(ex, lambda v: v / total))
+
+    return once(arr, lambda a: once(F.array_max(a), lambda m: once(F.transform(a, lambda z: F.exp(z - m)), shares)))
 
 
 def logsumexp(arr: Column) -> Column:
     """``ln Σ e^z`` computed stably."""
-    m = F.array_max(arr)
-    return m + F.log(F.aggregate(arr, F.lit(0.0), lambda acc, z: acc + F.exp(z - m)))
+
+    def shifted(a: Column, m: Column) -> Column:
+        return m + F.log(F.aggregate(a, F.lit(0.0), lambda acc, z: acc + F.exp(z - m)))
+
+    return once(arr, lambda a: once(F.array_max(a), lambda m: shifted(a, m)))
 
 
 def one_hot(label: Column, depth: int) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabularis.functions.arrays import logsumexp, softmax
+from tabularis.functions.arrays import logsumexp, once, softmax
 
 
 def sigmoid_logloss(z: Column, y: Column) -> Column:
@@ -16,7 +16,7 @@ def sigmoid_logloss(z: Column, y: Column) -> Column:
 
 def softmax_xent(logits: Column, label: Column) -> Column:
     """``ln Σ e^z - z[label]``; 0-based label."""
-    return logsumexp(logits) - F.get(logits, label)
+    return once(logits, lambda z: logsumexp(z) - F.get(z, label))
 
 
 def double_softmax_xent(logits: Column, label: Column) -> Column:

@@ -68,18 +68,20 @@ def mean_sigmoid_logloss(df: DataFrame, z: Column, y: Column) -> DataFrame:
 def summed_softmax_xent(df: DataFrame, logits: Column, label: Column, valid: Column) -> DataFrame:
     """``loss, loss_double_softmax, rows``: summed multiclass log loss, plain and with
     softmax applied twice; invalid rows contribute 0."""
-    return df.agg(
-        F.coalesce(F.sum(F.when(valid, softmax_xent(logits, label))), F.lit(0.0)).alias("loss"),
-        F.coalesce(F.sum(F.when(valid, double_softmax_xent(logits, label))), F.lit(0.0)).alias("loss_double_softmax"),
-        F.count(F.when(valid, F.lit(1))).alias("rows"),
+    z, y = F.col("logits"), F.col("label")
+    return df.where(valid).select(logits.alias("logits"), label.alias("label")).agg(
+        F.coalesce(F.sum(softmax_xent(z, y)), F.lit(0.0)).alias("loss"),
+        F.coalesce(F.sum(double_softmax_xent(z, y)), F.lit(0.0)).alias("loss_double_softmax"),
+        F.count(F.lit(1)).alias("rows"),
     )
 
 
 def summed_cross_entropy(df: DataFrame, probs: Column, label: Column) -> DataFrame:
     """``loss_clipped, loss_unclipped, rows``: ``-Σ ln p[label]``, clipped to [1e-10, 1] and raw."""
-    return df.agg(
-        F.sum(clipped_nll(probs, label)).alias("loss_clipped"),
-        F.sum(unclipped_nll(probs, label)).alias("loss_unclipped"),
+    p, y = F.col("probs"), F.col("label")
+    return df.select(probs.alias("probs"), label.alias("label")).agg(
+        F.sum(clipped_nll(p, y)).alias("loss_clipped"),
+        F.sum(unclipped_nll(p, y)).alias("loss_unclipped"),
         F.count(F.lit(1)).alias("rows"),
     )
 

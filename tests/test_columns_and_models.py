@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabularis.functions import arrays, losses
 from tabularis.models import network
 from tabularis.models.boosting import BoostedTrees
 from tabularis.models.ffm import ffm_predict
@@ -141,3 +142,11 @@ def test_field_aware_model_on_unseen_and_missing_tokens(spark):
     [mean] = text.train_ffm(bare, 2)
     assert ffm_predict(odd, mean, ["line_no"]).first()["prediction"] == pytest.approx(2.0)
     assert text.train_ffm(bare.limit(0), 1)[0].w0 == 0
+
+
+def test_scores_are_computed_once_a_row(spark):
+    draws = F.array(F.rand(1) * 9, F.rand(2) * 9, F.rand(3) * 9)  # computed again, they would be other numbers
+    row = spark.range(1).select(
+        arrays.softmax(draws).alias("shares"), losses.softmax_xent(F.array(F.rand(4)), F.lit(0)).alias("loss")
+    ).first()
+    assert sum(row["shares"]) == pytest.approx(1) and row["loss"] == 0
