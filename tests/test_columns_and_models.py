@@ -1,6 +1,7 @@
 """Comparing columns, running sums, update rules and fixed models, with answers worked out by hand."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tabularis.models.ffm import ffm_predict
 from tabularis.models.optim import make_optimizer
 from tabularis.operators import metrics, stats
 from tabularis.plans import text, wide
+from tabularis.sources.wide import ROWS_AT_ONCE, pack_batches
 
 
 @pytest.mark.parametrize(
@@ -150,3 +152,13 @@ def test_scores_are_computed_once_a_row(spark):
         arrays.softmax(draws).alias("shares"), losses.softmax_xent(F.array(F.rand(4)), F.lit(0)).alias("loss")
     ).first()
     assert sum(row["shares"]) == pytest.approx(1) and row["loss"] == 0
+
+
+def test_wide_rows_are_packed_in_portions():
+    n = 2 * ROWS_AT_ONCE + 1
+    batch = pa.RecordBatch.from_pydict({"id": [str(i) for i in range(n)], "a": [None, *range(1, n)], "b": np.arange(n) / 2})
+    got = list(pack_batches(iter([batch]), ["b", "a"], "id", None))
+    rows = pa.Table.from_batches(got).to_pydict()
+    assert [b.num_rows for b in got] == [ROWS_AT_ONCE, ROWS_AT_ONCE, 1]
+    assert rows["id"] == batch.column("id").to_pylist() and set(rows["target"]) == {None}
+    assert rows["features"] == [[0.0, None], *([i / 2, float(i)] for i in range(1, n))]
