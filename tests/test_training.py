@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabularis.models import network
 from tabularis.models.network import Blocks, DenseNetwork, NetworkTrainer, TrainConfig, as_binary_features
 from tabularis.models.optim import SGD, Adam
 from tabularis.models.probe import LogisticProbe
@@ -221,6 +222,23 @@ def test_steps_run_on_the_blocks_of_their_batch(spark):
     blocks.release()
 
 
+def test_steps_keep_no_rows_after_their_last_batch(spark, monkeypatch):
+    kept = []
+
+    class Counted(Blocks):
+        def __init__(self, rows, *args):
+            kept.append(rows.count())
+            super().__init__(rows, *args)
+
+    monkeypatch.setattr(network, "Blocks", Counted)
+    net = DenseNetwork([3, 1], output="sigmoid")
+    trainer = NetworkTrainer(net, TrainConfig(batch=20))
+    for steps in (3, 16):  # the second run goes through all rows and on from the first ones
+        _, history = trainer.train_steps(_rows(spark), 300, steps, net.init(1))
+        assert len(history) == steps
+    assert kept == [60, 300]
+
+
 def test_saved_claim_model_scores_raw_policies_without_the_training_table(spark, tables, tmp_path):
     from tabularis.plans import risk
 
