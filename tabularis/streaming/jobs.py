@@ -22,8 +22,10 @@ from pyspark.sql import types as T
 
 from tabularis.session import ship_package
 
+FILES_PER_BATCH = 1_000  # of one file, a micro-batch would keep few cores busy
 
-def stream_table(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+
+def stream_table(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream over the Parquet table at ``path`` (a folder of files, or one file,
     read through its folder with a name filter), ``files_per_batch`` files per micro-batch."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -68,7 +70,7 @@ def run_until_caught_up(query_builder, checkpoint: str, trigger_once: bool = Fal
 # --------------------------------------------------------------------- jobs
 
 
-def score_policy_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = 1,
+def score_policy_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = FILES_PER_BATCH,
                         trigger_once: bool = False) -> DataFrame:
     """Score streamed policies with the fixed claim network; upsert ``(id, target)``."""
     from tabularis.plans.risk import score_policies
@@ -83,7 +85,7 @@ def score_policy_stream(spark: SparkSession, source: str, out: str, files_per_ba
                                                                    T.StructField("target", T.DoubleType())]))
 
 
-def encode_policy_stream(spark: SparkSession, train_path: str, source: str, out: str, files_per_batch: int = 1,
+def encode_policy_stream(spark: SparkSession, train_path: str, source: str, out: str, files_per_batch: int = FILES_PER_BATCH,
                          trigger_once: bool = False, model=None) -> DataFrame:
     """Apply the batch-fitted basic features to streamed policies; upsert ``(id, target, features)``.
 
@@ -106,7 +108,7 @@ def encode_policy_stream(spark: SparkSession, train_path: str, source: str, out:
     return upsert_state(spark, f"{out}/table", "id", schema)
 
 
-def label_digit_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = 1,
+def label_digit_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = FILES_PER_BATCH,
                        trigger_once: bool = False) -> DataFrame:
     """Label streamed digit images with the fixed softmax model; append ``(ImageId, Label)``
     to an exactly-once Parquet sink."""
@@ -126,7 +128,7 @@ def label_digit_stream(spark: SparkSession, source: str, out: str, files_per_bat
     return spark.read.parquet(f"{out}/answers")
 
 
-def parse_sparse_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = 1,
+def parse_sparse_stream(spark: SparkSession, source: str, out: str, files_per_batch: int = FILES_PER_BATCH,
                         trigger_once: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parse streamed sparse lines; valid rows and quarantined lines go to two
     exactly-once Parquet sinks (two queries over the same source)."""
