@@ -186,3 +186,12 @@ def test_exact_quantiles_match_numpy(spark, n):
 def test_weighted_quantile(spark):
     df = spark.createDataFrame([("a", 0.0, 5.0), ("a", 3.0, 1.0), ("a", 9.0, 1.0)], "k string, v double, w double")
     assert stats.exact_quantiles(df, "k", "v", weight="w").first()["q0"] == 0.0
+
+
+def test_short_levels_in_first_seen_order(spark):
+    from tabularis.operators.levels import short_levels
+
+    nan = float("nan")
+    rows = [(5, 1, nan, 0.1), (1, 2, 0.0, 0.2), (4, 1, -0.0, 0.3), (2, 3, None, 0.4), (3, 1, 2.5, 0.5)]
+    df = spark.createDataFrame(rows, "row_idx bigint, a int, b double, c double").repartition(3)
+    assert short_levels(df, ["a", "b", "c"], "row_idx", 3) == {"a": [2, 3, 1], "b": [0.0, None, 2.5]}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabularis.models import network
-from tabularis.models.network import Blocks, DenseNetwork, NetworkTrainer, TrainConfig, as_binary_features
+from tabularis.models.network import Blocks, DenseNetwork, NetworkTrainer, TrainConfig, _unpacked, as_binary_features, packed_rows
 from tabularis.models.optim import SGD, Adam
 from tabularis.models.probe import LogisticProbe
 from tabularis.operators.sampling import batch_bounds
@@ -272,3 +272,27 @@ def test_text_rows_are_numbered_in_file_order(spark, tmp_path):
         assert got.where("n = at").count() == got.count() == 800
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_network_adds_the_indicators_of_short_rows():
+    net = DenseNetwork([5, 3, 1], levels=(np.array([0, 0, 1]), np.array([-1.0, 2.0, np.nan])))
+    short = np.array([[2.0, 7.0], [np.nan, np.nan], [-1.0, 0.0]])
+    full = np.array([[2.0, 7.0, 0, 1, 0], [-1.0, -1.0, 0, 0, 0], [-1.0, 0.0, 1, 0, 0]])
+    theta = net.init(3)
+    assert np.array_equal(net.predict(theta, short), net.predict(theta, full))
+
+
+def test_blocks_do_not_depend_on_the_order_of_rows(spark):
+    rows = spark.range(5_000).selectExpr("id AS pos", "id AS key", "1D AS label", "array(double(id), 0D) AS features").repartition(3)
+    blocks = Blocks(rows, 5_000, 700)
+    found = blocks.each(np.zeros(1), lambda _, part: (part.pos.tolist(), part.x[:, 0].tolist()))
+    assert [p for pos, _ in found for p in pos] == [x for _, xs in found for x in xs] == list(range(5_000)) and len(found) == 8
+    blocks.release()
+
+
+def test_packed_rows_keep_their_values(spark):
+    df = spark.createDataFrame([(4, 9, 1.0, [0.5, -0.0]), (2, 7, None, [float("nan"), 3.0])],
+                               "pos bigint, key bigint, label double, features array<double>").coalesce(1)
+    [rows] = _unpacked(packed_rows(df).toArrow().to_batches())
+    assert rows.pos.tolist() == [4, 2] and rows.key.tolist() == [9, 7] and np.isnan(rows.y[1])
+    assert np.array_equal(rows.x, [[0.5, 0.0], [np.nan, 3.0]], equal_nan=True)
