@@ -18,7 +18,7 @@ from tabularis.operators import features as feat
 from tabularis.operators import levels as lv
 from tabularis.operators import metrics, sampling, stats
 from tabularis.operators.encoders import LevelOneHot, sentinel_count as count_code
-from tabularis.session import new_work_dir
+from tabularis.session import new_work_dir, stored
 from tabularis.sources import answers
 from tabularis.sources.ordinal import fixed_chunks as chunk_rows
 from tabularis.sources.ordinal import head_rows as first_rows
@@ -231,7 +231,7 @@ def feature_width(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extended_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product, -1 count, median/mean flags, small one-hot sets, then mean-range scaling."""
     ordered = _ordered(spark, tables_dir)
-    distinct = feat.first_copies(ordered)
+    distinct = stored(feat.first_copies(ordered), "distinct-policies")  # fitting reads the rows many times
     feats = feature_columns(ordered, exclude=("row_idx", "id", "target"))
     model = feat.fit_extended(distinct, feats, order_col="row_idx")
     return model.transform(distinct)

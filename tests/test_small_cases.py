@@ -195,3 +195,10 @@ def test_short_levels_in_first_seen_order(spark):
     rows = [(5, 1, nan, 0.1), (1, 2, 0.0, 0.2), (4, 1, -0.0, 0.3), (2, 3, None, 0.4), (3, 1, 2.5, 0.5)]
     df = spark.createDataFrame(rows, "row_idx bigint, a int, b double, c double").repartition(3)
     assert short_levels(df, ["a", "b", "c"], "row_idx", 3) == {"a": [2, 3, 1], "b": [0.0, None, 2.5]}
+
+
+def test_extended_features_keep_the_distinct_rows(spark, odd):
+    from tabularis.plans.policy import extended_features
+
+    plan = extended_features(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Window" not in plan
